@@ -13,9 +13,28 @@ def lit_long(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
+def _amount(n) -> Column:
+    return n if isinstance(n, Column) else F.lit(n)
+
+
+def shl(word: Column, n) -> Column:
+    """``word << n``; the shift count may be a column."""
+    return F.call_function("shiftleft", word, _amount(n))
+
+
+def shr(word: Column, n) -> Column:
+    """Arithmetic ``word >> n``; the shift count may be a column."""
+    return F.call_function("shiftright", word, _amount(n))
+
+
+def shru(word: Column, n) -> Column:
+    """Logical ``word >>> n``; the shift count may be a column."""
+    return F.call_function("shiftrightunsigned", word, _amount(n))
+
+
 def word_index(pos: Column) -> Column:
     """Index of the 64-bit word holding position ``pos`` (pos div 64 for pos >= 0)."""
-    return F.shiftright(pos, 6)
+    return shr(pos, 6)
 
 
 def bit_index(pos: Column) -> Column:
@@ -25,17 +44,17 @@ def bit_index(pos: Column) -> Column:
 
 def single_bit(bit: Column) -> Column:
     """A word with only ``bit`` set; bit 63 gives a negative word."""
-    return F.shiftleft(lit_long(1), bit)
+    return shl(lit_long(1), bit)
 
 
 def bits_from(bit: Column) -> Column:
     """A word with bits ``bit`` to 63 set."""
-    return F.shiftleft(lit_long(ALL_ONES), bit)
+    return shl(lit_long(ALL_ONES), bit)
 
 
 def bits_through(bit: Column) -> Column:
     """A word with bits 0 to ``bit`` set."""
-    return F.shiftrightunsigned(lit_long(ALL_ONES), F.lit(63) - bit)
+    return shru(lit_long(ALL_ONES), F.lit(63) - bit)
 
 
 def bits_between(lo: Column, hi: Column) -> Column:
@@ -44,7 +63,7 @@ def bits_between(lo: Column, hi: Column) -> Column:
 
 
 def has_bit(word: Column, bit: Column) -> Column:
-    return F.shiftright(word, bit).bitwiseAND(lit_long(1)) == 1
+    return shr(word, bit).bitwiseAND(lit_long(1)) == 1
 
 
 def invert(word: Column) -> Column:
