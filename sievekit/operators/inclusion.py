@@ -21,11 +21,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import bits as B
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# Column types that take part in discovery by default: integers and text.
+MELTED_TYPES = _INTEGRAL + (T.StringType,)
 
 
 def melt_cells(df: DataFrame, table: str | None = None, columns: list[str] | None = None,
@@ -37,7 +41,7 @@ def melt_cells(df: DataFrame, table: str | None = None, columns: list[str] | Non
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields
-                   if isinstance(f.dataType, _INTEGRAL + (T.StringType,))]
+                   if isinstance(f.dataType, MELTED_TYPES)]
     if not columns:
         return df.sparkSession.createDataFrame([], "attr string, value string")
     prefix = f"{table}." if qualify and table else ""
@@ -55,13 +59,71 @@ def union_cells(cells: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), cells)
 
 
-def attribute_sets(cells: DataFrame) -> DataFrame:
-    """For each distinct value, the sorted set of attributes holding it."""
-    return (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.array_sort(F.collect_set("attr")).alias("attrs"))
+def attribute_names(cells: DataFrame) -> list[str]:
+    """The distinct attribute names of a cell table, sorted by code point."""
+    return sorted(r.attr for r in cells.select("attr").distinct().collect())
+
+
+def _mask_columns(n_attrs: int) -> list[str]:
+    return [f"_m{w}" for w in range((n_attrs + 63) // 64)]
+
+
+def attribute_masks(cells: DataFrame, attributes: list[str]) -> DataFrame:
+    """For each distinct value, the attributes holding it as 64-bit mask words.
+
+    Attribute ``i`` of the sorted ``attributes`` is bit ``i mod 64`` of word
+    ``i div 64``. OR-ing masks is a plain hash aggregate with code generation and
+    map-side combining, so no per-value collection is built; only the attribute
+    list, which is schema metadata, is known to the driver.
+    """
+    if not attributes:
+        return cells.where(F.lit(False)).select("value").distinct()
+    index = F.create_map(*[x for i, a in enumerate(attributes) for x in (F.lit(a), F.lit(i))])
+    with_idx = cells.where(F.col("value").isNotNull()).select(
+        "value", F.try_element_at(index, F.col("attr")).alias("_i"))
+    words = [
+        F.bit_or(F.when(F.shiftright(F.col("_i"), 6) == w, B.single_bit(F.col("_i").bitwiseAND(63)))
+                 .otherwise(B.lit_long(0))).alias(c)
+        for w, c in enumerate(_mask_columns(len(attributes)))
+    ]
+    return with_idx.groupBy("value").agg(*words)
+
+
+def masks_to_attrs(attributes: list[str]) -> Column:
+    """The sorted attribute names a row's mask words hold."""
+    cols = _mask_columns(len(attributes))
+    if not cols:
+        return F.array().cast("array<string>")
+    names = F.array(*[F.lit(a) for a in attributes])
+    masks = F.array(*[F.col(c) for c in cols])
+    picked = F.transform(
+        F.sequence(F.lit(0), F.lit(len(attributes) - 1)),
+        lambda i: F.when(
+            B.has_bit(F.element_at(masks, F.shiftright(i, 6) + 1), i.bitwiseAND(63)),
+            F.element_at(names, i + 1)),
     )
+    return F.filter(picked, lambda a: a.isNotNull())
+
+
+def attribute_sets(cells: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """For each distinct value, the sorted set of attributes holding it."""
+    attributes = attributes if attributes is not None else attribute_names(cells)
+    return attribute_masks(cells, attributes).select(
+        "value", masks_to_attrs(attributes).alias("attrs"))
+
+
+def attribute_set_counts(cells: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """The distinct attribute sets of a cell table with ``n_values`` each.
+
+    Values are grouped by their mask words, then the (few) distinct masks are
+    grouped again and only then turned into name arrays.
+    """
+    attributes = attributes if attributes is not None else attribute_names(cells)
+    if not attributes:
+        return cells.sparkSession.createDataFrame([], "attrs array<string>, n_values long")
+    cols = _mask_columns(len(attributes))
+    counts = attribute_masks(cells, attributes).groupBy(*cols).agg(F.count("*").alias("n_values"))
+    return counts.select(masks_to_attrs(attributes).alias("attrs"), "n_values")
 
 
 def distinct_attribute_sets(sets: DataFrame) -> DataFrame:
@@ -157,10 +219,10 @@ def equal_value_columns(set_counts: DataFrame) -> DataFrame:
     )
 
 
-def discover_inds(cells: DataFrame) -> DataFrame:
+def discover_inds(cells: DataFrame, attributes: list[str] | None = None) -> DataFrame:
     """All unary INDs of a cell table as ``(dependent, referenced)`` pairs.
 
     Same-table pairs, both directions of equal columns and transitive pairs are all
     reported; there is no minimisation. An attribute with no value takes part in none.
     """
-    return ind_pairs(distinct_attribute_sets(attribute_sets(cells)))
+    return ind_pairs(attribute_set_counts(cells, attributes))

@@ -25,8 +25,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _set_counts(spark: SparkSession, tables_dir: str, qualify: bool = True) -> DataFrame:
-    cells = lt.cells_from_lines(_lines(spark, tables_dir), qualify=qualify)
-    return ind.distinct_attribute_sets(ind.attribute_sets(cells))
+    lines = _lines(spark, tables_dir)
+    cells = lt.cells_from_lines(lines, qualify=qualify)
+    return ind.attribute_set_counts(cells, lt.attribute_list(lines, qualify))
 
 
 def list_csv_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def melt_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attribute_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct value with the sorted attributes holding it."""
-    return ind.attribute_sets(lt.cells_from_lines(_lines(spark, tables_dir)))
+    lines = _lines(spark, tables_dir)
+    return ind.attribute_sets(lt.cells_from_lines(lines), lt.attribute_list(lines))
 
 
 def distinct_attribute_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +125,11 @@ def discover_inds_unqualified(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def discover_inds_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """INDs among the integer and string columns of the star-schema tables."""
-    cells = ind.union_cells([ind.melt_cells(read_table(spark, tables_dir, t))
-                             for t in STAR_TABLES])
-    return ind.discover_inds(cells)
+    tables = [read_table(spark, tables_dir, t) for t in STAR_TABLES]
+    cells = ind.union_cells([ind.melt_cells(t) for t in tables])
+    attributes = sorted({f.name for t in tables for f in t.schema.fields
+                         if isinstance(f.dataType, ind.MELTED_TYPES)})
+    return ind.discover_inds(cells, attributes)
 
 
 def discover_inds_in_folder(spark: SparkSession, folder: str, report_path: str,
@@ -140,7 +144,9 @@ def discover_inds_in_folder(spark: SparkSession, folder: str, report_path: str,
         ind.melt_cells(df, table=name, columns=df.columns, qualify=qualify)
         for name, df in tables.items()
     ])
-    set_counts = ind.distinct_attribute_sets(ind.attribute_sets(cells))
+    attributes = sorted({(f"{name}.{c}" if qualify else c)
+                         for name, df in tables.items() for c in df.columns})
+    set_counts = ind.attribute_set_counts(cells, attributes)
     ind.ind_pairs(set_counts).write.mode("overwrite").parquet(f"{report_path}.pairs")
     pairs = spark.read.parquet(f"{report_path}.pairs")
     write_ind_report(ind.format_inds(pairs), report_path)

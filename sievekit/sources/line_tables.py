@@ -137,6 +137,13 @@ def attribute_catalog(lines: DataFrame, qualify: bool = True, sep: str = ";",
                        "column", attr.alias("attr"))
 
 
+def attribute_list(lines: DataFrame, qualify: bool = True, sep: str = ";", quote: str = '"',
+                   suffix: str = TABLE_SUFFIX) -> list[str]:
+    """Sorted attribute names of the folder, from its header lines only."""
+    catalog = attribute_catalog(lines, qualify, sep, quote, suffix)
+    return sorted({r.attr for r in catalog.select("attr").distinct().collect() if r.attr is not None})
+
+
 def cells_from_lines(lines: DataFrame, qualify: bool = True, sep: str = ";",
                      quote: str = '"', suffix: str = TABLE_SUFFIX) -> DataFrame:
     """Every non-null cell of every distinct data line as ``(attr, value)``, a bag.
