@@ -61,13 +61,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a parquet table in the shared work folder and read it back.
 
-    Used for tables that feed several later steps, so that they are computed
-    once, and so that a lost executor never forces a long recomputation.
+    Used for tables that feed several later steps: they are computed once, a lost
+    executor never forces a long recomputation, and the planner sees the real
+    size of the written table when it chooses join strategies.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
