@@ -79,21 +79,22 @@ def _expand(df: DataFrame, steps: int, choices, keys: list[str]) -> DataFrame:
     generated by a single task.
     """
     spread = spread_partitions(df.sparkSession)
+    kept = [c for c in df.columns if c not in ("text", "rest")]
     for step in range(steps):
-        df = df.withColumn("s", F.explode(choices(step)))
-        df = _after_choice(df).drop("s")
+        df = _after_choice(df.select("*", F.explode(choices(step)).alias("s")), kept)
         if step == 2:
             df = df.repartition(spread, *keys, "text")
     return df
 
 
-def _after_choice(df: DataFrame) -> DataFrame:
+def _after_choice(df: DataFrame, kept: list[str]) -> DataFrame:
+    """One projection per step: extend ``text`` (and shrink ``rest``) by the chosen symbol."""
     chosen = F.col("s").isNotNull()
-    df = df.withColumn("text", F.when(chosen, F.concat("text", "s")).otherwise(F.col("text")))
+    grown = [F.when(chosen, F.concat("text", "s")).otherwise(F.col("text")).alias("text")]
     if "rest" in df.columns:
-        df = df.withColumn("rest", F.when(chosen, F.array_remove("rest", F.col("s")))
-                           .otherwise(F.col("rest")))
-    return df
+        grown.append(F.when(chosen, F.array_remove("rest", F.col("s")))
+                     .otherwise(F.col("rest")).alias("rest"))
+    return df.select(*kept, *grown)
 
 
 def _none() -> Column:
