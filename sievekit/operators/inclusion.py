@@ -33,11 +33,16 @@ MELTED_TYPES = _INTEGRAL + (T.StringType,)
 
 
 def melt_cells(df: DataFrame, table: str | None = None, columns: list[str] | None = None,
-               qualify: bool = False) -> DataFrame:
+               qualify: bool = False, per_column: bool = False) -> DataFrame:
     """One ``(attr, value)`` row per non-null cell of the integer and string columns.
 
     Integers become their plain decimal text. Other types are left out unless
     named in ``columns``. ``attr`` is ``table.column`` when ``qualify`` is set.
+
+    With ``per_column`` the cells are a union of one single-column projection per
+    column. Over a columnar scan (parquet) each projection reads only its column, so
+    the total read is the same as one scan, while every column gets tasks of its
+    own and no row is widened into an array of all its cells.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields
@@ -45,6 +50,12 @@ def melt_cells(df: DataFrame, table: str | None = None, columns: list[str] | Non
     if not columns:
         return df.sparkSession.createDataFrame([], "attr string, value string")
     prefix = f"{table}." if qualify and table else ""
+    if per_column:
+        return union_cells([
+            df.select(F.lit(prefix + c).alias("attr"), F.col(c).cast("string").alias("value"))
+            .where(F.col(c).isNotNull())
+            for c in columns
+        ])
     stacked = df.select(
         F.explode(F.array(*[
             F.struct(F.lit(prefix + c).alias("attr"), F.col(c).cast("string").alias("value"))

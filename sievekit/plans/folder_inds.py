@@ -126,7 +126,7 @@ def discover_inds_unqualified(spark: SparkSession, tables_dir: str) -> DataFrame
 def discover_inds_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """INDs among the integer and string columns of the star-schema tables."""
     tables = [read_table(spark, tables_dir, t) for t in STAR_TABLES]
-    cells = ind.union_cells([ind.melt_cells(t) for t in tables])
+    cells = ind.union_cells([ind.melt_cells(t, per_column=True) for t in tables])
     attributes = sorted({f.name for t in tables for f in t.schema.fields
                          if isinstance(f.dataType, ind.MELTED_TYPES)})
     return ind.discover_inds(cells, attributes)

@@ -23,6 +23,9 @@ def build_session(master: str = "local[*]", app_name: str = "sievekit", **conf:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Small shuffles (distinct attribute sets, candidate prefixes) are coalesced
+        # to partitions of at least this size; large ones keep the advisory 64 MB.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -111,6 +111,19 @@ def test_inds_equal_brute_force(spark, tables):
     assert got == brute.ind_pairs(brute.attribute_values(brute.folder_tables(raw)))
 
 
+def test_per_column_melt_equals_row_melt(spark):
+    # Made-up rows: nulls, a repeated row, the same value in several columns, and a
+    # column type (double) that is left out of the melt.
+    df = spark.createDataFrame(
+        [(1, "a", None, 1.5), (1, "a", None, 1.5), (None, "1", 7, 2.0), (2, None, 1, None)],
+        "k long, s string, n int, x double")
+    for qualify in (False, True):
+        rows = sorted(ind.melt_cells(df, "t", qualify=qualify).collect())
+        cols = sorted(ind.melt_cells(df, "t", qualify=qualify, per_column=True).collect())
+        assert rows == cols
+    assert len(rows) == 8
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, spark, tables_dirs):
     if request.param not in tables_dirs:
