@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,35 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per session.
+
+    Jobs that run Python inside tasks (``applyInPandasWithState``) need the package on
+    every executor. A cluster deployment ships it with ``--py-files`` or installs it;
+    when the work root is a local path, as in a local session started from any
+    folder, a zip of the package is written under it and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_sievekit_shipped", False):
+        return
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        return
+    root = root.removeprefix("file://").removeprefix("file:")
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = f"{root}/pyfiles"
+    os.makedirs(folder, exist_ok=True)
+    path = f"{folder}/sievekit-{uuid.uuid4().hex[:12]}.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for here, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(here, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(path)
+    sc._sievekit_shipped = True
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
