@@ -23,7 +23,10 @@ def field_pattern(sep: str = ";", quote: str = '"') -> str:
     non-separator characters.
     """
     s, q = _java_quote(sep), _java_quote(quote)
-    return f"(?<=^|{s})({q}(?:[^{q}]|{q}{q})*{q}(?={s}|$)|[^{s}]*)"
+    # Possessive runs keep the regex engine's recursion depth at the number of
+    # quote pairs and runs, not characters, so long quoted fields cannot overflow
+    # the stack; giving back part of a run could never make the match succeed.
+    return f"(?<=^|{s})({q}(?:[^{q}]++|{q}{q})*+{q}(?={s}|$)|[^{s}]*)"
 
 
 def raw_fields(line: Column, sep: str = ";", quote: str = '"') -> Column:
@@ -34,7 +37,7 @@ def raw_fields(line: Column, sep: str = ";", quote: str = '"') -> Column:
 def unquote(field: Column, quote: str = '"') -> Column:
     """Field value: quoted text without its quotes, null for an unquoted empty field."""
     q = _java_quote(quote)
-    quoted = field.rlike(f"^{q}(?:[^{q}]|{q}{q})*{q}$")
+    quoted = field.rlike(f"^{q}(?:[^{q}]++|{q}{q})*+{q}$")
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return (
         F.when(quoted, F.regexp_replace(inner, q + q, quote))

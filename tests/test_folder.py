@@ -111,6 +111,16 @@ def test_inds_equal_brute_force(spark, tables):
     assert got == brute.ind_pairs(brute.attribute_values(brute.folder_tables(raw)))
 
 
+def test_long_quoted_field_splits(spark):
+    # A made-up line whose first field is a quoted text far longer than a thread
+    # stack would allow a per-character regex recursion to handle.
+    line = '"' + "x" * 200_000 + '";"a""b";;"";plain'
+    row = spark.createDataFrame([(line,)], "line string").select(
+        split_fields(F.col("line")).alias("f"), field_count(F.col("line")).alias("n")).first()
+    assert row.n == 5
+    assert row.f == ["x" * 200_000, 'a"b', None, "", "plain"]
+
+
 def test_per_column_melt_equals_row_melt(spark):
     # Made-up rows: nulls, a repeated row, the same value in several columns, and a
     # column type (double) that is left out of the melt.
