@@ -2,9 +2,9 @@
 
 A phrase is a run of ``size`` words. Each phrase has a seed, the five words in it with the
 smallest hash, so equal phrases have equal seeds. Only seeds found in several documents
-lead to phrases worth comparing. The text around them is dealt to shards by its own words;
-each shard confirms the phrases that recur, compiles them into an Aho-Corasick automaton
-and streams its text through it to locate every occurrence. A document thus meets only the
+lead to phrases worth comparing. The text around them is dealt to shards by seed. Each
+shard confirms the phrases that recur, compiles them into an Aho-Corasick automaton and
+streams its text through it to locate every occurrence. A document thus meets only the
 automata that hold phrases of its own, and the work grows with the text.
 """
 
@@ -15,13 +15,13 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sievekit.llm.words import (Words, _mixed, as_long, blocks, cut_words, gram_starts, group_bounds, whole_groups,
-                                window_hashes)
+from sievekit.llm.words import Words, _mixed, as_long, blocks, cut_words, gram_starts, window_hashes
 from sievekit.session import read_table
 
 SEED = 5
@@ -44,95 +44,104 @@ def _seed_rows(size: int):
             doc = np.searchsorted(words.first, at, "right") - 1
             yield pa.RecordBatch.from_pydict({
                 "seed": as_long(window_hashes(words.hashes, SEED)[at]),
-                "doc_id": batch["doc_id"].take(pa.array(doc)), "row": batch["row"].take(pa.array(doc))})
+                "doc_id": batch["doc_id"].take(pa.array(doc))})
     return rows
 
 
 def _piece_rows(size: int):
-    """The text around shared seeds: all phrases with one seed, apart by the side they lie on.
+    """The text around each shared seed, which holds all phrases with that seed.
 
-    Phrases that reach at least four words to the left of their seed hold the same nine
-    words there, the others hold nine words from the seed on. These words are the key, so
-    pieces that only border on a common passage spread over many keys. Where one piece
-    occurs in several documents of a block, only that of the smallest id needs to travel;
-    the others are known to repeat it.
+    Where a piece occurs in several documents of a block, only that of the smallest id needs
+    to travel; the others are known to repeat it.
     """
-    half = (size - SEED) // 2
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
+            batch = batch.filter(batch["doc_id"].is_valid())
             words = cut_words(batch["text"])
             at, seed = phrase_seeds(words, size)
-            wanted = batch["seeds"].flatten().to_numpy().view(np.uint64)
-            shared = np.isin(window_hashes(words.hashes, SEED)[seed], wanted) if len(at) else np.zeros(0, bool)
+            hashes = window_hashes(words.hashes, SEED)
+            shared = np.isin(hashes[seed], batch["seeds"].flatten().to_numpy().view(np.uint64))
             at, seed = at[shared], seed[shared]
-            left = seed - at >= half
-            new = np.ones(len(at), bool)
-            new[1:] = (seed[1:] != seed[:-1]) | (left[1:] != left[:-1]) | (at[1:] != at[:-1] + 1)
-            first = np.flatnonzero(new)
-            n = np.diff(np.append(first, len(at)))
-            start = at[first]
-            keys = window_hashes(words.hashes, SEED + half)[np.where(left, seed - half, seed)[first]]
+            first = np.flatnonzero((np.diff(seed, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
+            start, n = at[first], np.diff(np.append(first, len(at)))
             doc = np.searchsorted(words.first, start, "right") - 1
-            raw = words.data.tobytes()
+            raw, ids = words.data.tobytes(), batch["doc_id"].to_numpy()[doc]
             pieces = [raw[a:b] for a, b in zip(words.starts[start].tolist(), words.ends[start + n + size - 2].tolist())]
-            ids = np.array(batch["doc_id"].to_pylist(), np.int64)[doc]
             least: dict[bytes, int] = {}
             for piece, i in zip(pieces, ids.tolist()):
-                if i < least.get(piece, i + 1):
+                if i <= least.get(piece, i):
                     least[piece] = i
             repeats = np.array([least[piece] < i for piece, i in zip(pieces, ids.tolist())], bool)
-            rows = batch["row"].take(pa.array(doc))
-            keys = np.where(repeats, _mixed(rows.to_numpy().view(np.uint64)), keys)
+            row = batch["row"].to_numpy()[doc]
             yield pa.RecordBatch.from_pydict({
-                "key": as_long(keys), "doc_id": pa.array(ids), "row": rows,
-                "start": pa.array(start - words.first[doc], pa.int64()), "n": pa.array(n, pa.int64()),
+                "seed": as_long(np.where(repeats, _mixed(row.view(np.uint64)), hashes[seed[first]])),
+                "doc_id": pa.array(ids), "row": pa.array(row),
+                "start": pa.array((start - words.first[doc]).astype(np.int32)), "n": pa.array(n.astype(np.int32)),
                 "piece": pa.array([None if r else p for r, p in zip(repeats.tolist(), pieces)], pa.binary())})
     return rows
 
 
-def repeated_starts(ids: list[int], pieces: list[bytes], size: int) -> list[list[int]]:
-    """For each piece, the places of its phrases that also occur in a piece of a smaller id.
+class PhraseShard:
+    """Finds recurring phrases in pieces that arrive sorted by seed and document id.
 
-    Each distinct word becomes one character, so that the automaton works on words.
+    Pieces are taken a batch at a time. Only while a seed's pieces go on in the next batch
+    are its phrases remembered, each with the smallest id that holds it.
     """
-    letters: dict[bytes, str] = {}
-    texts = ["".join([letters.setdefault(w, chr(len(letters) + (0x800 if len(letters) >= 0xD000 else 0) + 1))
-                      for w in piece.split()]) for piece in pieces]
-    first: dict[str, int] = {}
-    recurring: set[str] = set()
-    for i, text in zip(ids, texts):
-        for k in range(len(text) - size + 1):
-            phrase = text[k:k + size]
-            known = first.setdefault(phrase, i)
-            if known != i:
-                recurring.add(phrase)
-                first[phrase] = min(known, i)
-    if not recurring:
-        return [[] for _ in ids]
-    automaton = ahocorasick.Automaton()
-    for phrase in recurring:
-        automaton.add_word(phrase, first[phrase])
-    automaton.make_automaton()
-    return [[end - size + 1 for end, holder in automaton.iter(text) if holder < i] for i, text in zip(ids, texts)]
+
+    def __init__(self, size: int):
+        self.size, self.seed, self.held = size, None, {}
+
+    def repeated(self, seeds: list[int], ids: list[int], pieces: list[bytes]) -> list[list[int]]:
+        """For each piece, the places of its phrases that a smaller id holds as well."""
+        size, held = self.size, self.held if self.seed == seeds[0] else {}
+        # Each distinct word of the batch becomes one character, so the automaton reads words.
+        letters: dict[bytes, str] = {}
+        split = [piece.split() for piece in pieces]
+        texts = ["".join([letters.setdefault(w, chr(len(letters) + (0x800 if len(letters) >= 0xD000 else 0) + 1))
+                          for w in words]) for words in split]
+        first: dict[str, int] = {}
+        recurring: set[str] = set()
+        for i, words, text in zip(ids, split, texts):
+            for k in range(len(text) - size + 1):
+                phrase = text[k:k + size]
+                if phrase not in first:
+                    first[phrase] = held.get(b" ".join(words[k:k + size]), i) if held else i
+                if first[phrase] != i:
+                    recurring.add(phrase)
+                    first[phrase] = min(first[phrase], i)
+        if seeds[-1] != self.seed:
+            self.seed, self.held = seeds[-1], {}
+        for seed, i, words in zip(reversed(seeds), reversed(ids), reversed(split)):
+            if seed != self.seed:
+                break
+            for k in range(len(words) - size + 1):
+                phrase = b" ".join(words[k:k + size])
+                self.held[phrase] = min(i, self.held.get(phrase, i))
+        if not recurring:
+            return [[] for _ in ids]
+        automaton = ahocorasick.Automaton()
+        for phrase in recurring:
+            automaton.add_word(phrase, first[phrase])
+        automaton.make_automaton()
+        return [[end - size + 1 for end, holder in automaton.iter(text) if holder < i] for i, text in zip(ids, texts)]
 
 
 def _located(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"]):
-            bounds = group_bounds(table, ["key"])
-            row, start, n = (table[c].to_numpy() for c in ("row", "start", "n"))
-            known = table["piece"].combine_chunks().is_null().to_numpy(zero_copy_only=False)
-            met = np.repeat(np.diff(bounds) > 1, np.diff(bounds)) & ~known
-            picked = table.filter(pa.array(met))
-            starts = repeated_starts(picked["doc_id"].to_pylist(), picked["piece"].to_pylist(), size)
-            found = [np.arange(a, a + k) for a, k in zip(start[known].tolist(), n[known].tolist())]
-            found += [np.array(s, np.int64) + a for s, a in zip(starts, start[met].tolist())]
-            rows = np.concatenate([row[known], row[met]])
-            full = np.array([len(f) > 0 for f in found], bool)
+        shard = PhraseShard(size)
+        for batch in batches:
+            if not len(batch):
+                continue
+            known = batch["piece"].is_null()
+            told, met = batch.filter(known), batch.filter(pc.invert(known))
+            found = [range(a, a + k) for a, k in zip(told["start"].to_pylist(), told["n"].to_pylist())]
+            if len(met):
+                starts = shard.repeated(*(met[c].to_pylist() for c in ("seed", "doc_id", "piece")))
+                found += [[k + a for k in places] for places, a in zip(starts, met["start"].to_pylist())]
+            full = pa.array([len(places) > 0 for places in found], pa.bool_())
             yield pa.RecordBatch.from_pydict({
-                "row": pa.array(rows[full], pa.int64()),
-                "starts": pa.array([f for f in found if len(f)], pa.list_(pa.int64()))})
+                **{c: pa.concat_arrays([told[c], met[c]]).filter(full) for c in ("doc_id", "row")},
+                "starts": pa.array([np.array(places, np.int32) for places in found if len(places)], pa.list_(pa.int32()))})
     return rows
 
 
@@ -140,8 +149,9 @@ def _without_phrases(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, removed = [], [], []
-            for text, starts in zip(batch["text"].to_pylist(), batch["starts"].to_pylist()):
+            for text, row, found in zip(*(batch[c].to_pylist() for c in ("text", "row", "found"))):
                 words = (text or "").encode().split()
+                starts = [k for other in found or () if other["row"] == row for k in other["starts"]]
                 if starts:
                     edges = np.zeros(len(words) + 1, np.int64)
                     starts = np.unique(np.array(starts))
@@ -168,21 +178,23 @@ def drop_repeated_phrases(docs: DataFrame, size: int = 13) -> DataFrame:
     Null and empty texts have no words. A row without an id keeps all its words and
     takes none from others. Rows with the same id don't shorten each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.xxhash64("doc_id", "text").alias("row"))
-    usable = docs.where("doc_id is not null and text is not null")
-    seeds = usable.mapInArrow(_seed_rows(size), "seed long, doc_id long, row long")
-    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("seed"))
-    near = seeds.select("seed", "row").join(shared, "seed").groupBy("row").agg(F.collect_set("seed").alias("seeds"))
-    found = (usable.join(near, "row").select("doc_id", "text", "row", "seeds")
-             .mapInArrow(_piece_rows(size), "key long, doc_id long, row long, start long, n long, piece binary")
-             .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_located(size), "row long, starts array<long>")
-             .groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    # Texts are shuffled once, by a key that is never null, and serve both joins below.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"),
+                       F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("row"))
+    seeds = docs.select("doc_id", "text").mapInArrow(_seed_rows(size), "seed long, doc_id long").where("doc_id is not null")
+    # A document has a row for each of its many seeds, so even a passage that a third of all
+    # documents share puts only a small part of the rows under one seed.
+    same = Window.partitionBy("seed")
+    near = (seeds.select("seed", "doc_id", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"))
+            .where("shared").groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list("seed").alias("seeds")))
+    found = (docs.join(near, "doc").select("doc_id", "text", "row", "seeds")
+             .mapInArrow(_piece_rows(size), "seed long, doc_id long, row long, start int, n int, piece binary")
+             .repartition("seed").sortWithinPartitions("seed", "doc_id")
+             .mapInArrow(_located(size), "doc_id long, row long, starts array<int>")
+             .groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("row", "starts")).alias("found")))
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return (docs.join(found, "row", "left").select("doc_id", "text", "starts")
+    return (docs.join(found, "doc", "left").select("doc_id", "text", "row", "found")
             .mapInArrow(_without_phrases(size), schema))
 
 
