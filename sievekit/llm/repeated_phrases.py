@@ -41,10 +41,12 @@ def _seed_rows(size: int):
         for batch in blocks(batches):
             words = cut_words(batch["text"])
             at = np.unique(phrase_seeds(words, size)[1])
-            doc = np.searchsorted(words.first, at, "right") - 1
-            yield pa.RecordBatch.from_pydict({
-                "seed": as_long(window_hashes(words.hashes, SEED)[at]),
-                "doc_id": batch["doc_id"].take(pa.array(doc))})
+            doc, seeds = np.searchsorted(words.first, at, "right") - 1, window_hashes(words.hashes, SEED)[at]
+            # A seed that a document repeats counts once.
+            order = np.lexsort((seeds, doc))
+            doc, seeds = doc[order], seeds[order]
+            new = (np.diff(doc, prepend=-1) != 0) | np.append(True, seeds[1:] != seeds[:-1])[:len(doc)]
+            yield pa.RecordBatch.from_pydict({"seed": as_long(seeds[new]), "doc_id": batch["doc_id"].take(pa.array(doc[new]))})
     return rows
 
 
