@@ -271,14 +271,12 @@ def asof_lookup(keys: DataFrame, queries: DataFrame, direction: str) -> DataFram
     q = queries.select(KEY, "t", F.lit(None).cast("long").alias("k"), "qid")
     both = k.unionByName(q).withColumn("bucket", bucket)
     is_key = F.col("k").isNotNull()
-    if nxt:
-        w = (Window.partitionBy(KEY, "bucket").orderBy("t", is_key.cast("int"))
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        found = F.first("k", ignorenulls=True).over(w)
-    else:
-        w = (Window.partitionBy(KEY, "bucket").orderBy("t", (~is_key).cast("int"))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        found = F.last("k", ignorenulls=True).over(w)
+    # Rows are sorted so that the wanted key always lies behind: a frame that grows from the
+    # start is kept up in one pass, one that shrinks towards the end is not.
+    at = F.col("t").desc() if nxt else F.col("t").asc()
+    w = (Window.partitionBy(KEY, "bucket").orderBy(at, (~is_key).cast("int"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = F.last("k", ignorenulls=True).over(w)
     level1 = both.withColumn("found", found).where(F.col("qid").isNotNull()).select(
         "qid", KEY, "bucket", "found")
     open_buckets = level1.where(F.col("found").isNull()).select(KEY, "bucket").distinct()
@@ -287,14 +285,10 @@ def asof_lookup(keys: DataFrame, queries: DataFrame, direction: str) -> DataFram
     s = summary.select(KEY, "bucket", F.col("lo" if nxt else "hi").alias("edge"), F.lit(1).alias("is_key"))
     o = open_buckets.select(KEY, "bucket", F.lit(None).cast("long").alias("edge"), F.lit(0).alias("is_key"))
     levels = s.unionByName(o)
-    if nxt:
-        w2 = (Window.partitionBy(KEY).orderBy("bucket", F.col("is_key").desc())
-              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        edge = F.first("edge", ignorenulls=True).over(w2)
-    else:
-        w2 = (Window.partitionBy(KEY).orderBy("bucket", "is_key")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        edge = F.last("edge", ignorenulls=True).over(w2)
+    at = F.col("bucket").desc() if nxt else F.col("bucket").asc()
+    w2 = (Window.partitionBy(KEY).orderBy(at, "is_key")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    edge = F.last("edge", ignorenulls=True).over(w2)
     level2 = levels.withColumn("far", edge).where(F.col("is_key") == 0).select(KEY, "bucket", "far")
     return level1.join(level2, [KEY, "bucket"], "left").select(
         "qid", F.coalesce("found", "far").alias("found"))

@@ -32,7 +32,8 @@ _WS = r"^\s+|\s+$"
 def parsed_length(length_text: Column) -> Column:
     """The word length: the text without outer white space, if a positive integer."""
     t = F.regexp_replace(length_text, _WS, "")
-    return F.when(t.rlike(r"^[0-9]{1,9}$") & (t.cast("int") > 0), t.cast("int"))
+    n = t.try_cast("int")
+    return F.when(t.rlike(r"^[0-9]+$") & (n > 0), n)
 
 
 def parse_puzzles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

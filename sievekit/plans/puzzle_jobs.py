@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import candidates as cand
-from ..session import new_run_dir, read_table
+from ..session import new_run_dir, read_if_present, read_table
 from ..sources.sinks import solution_lines as render_solution_lines
 from ..sources.sinks import write_solutions
 
@@ -41,11 +41,9 @@ def build_digest_lookup(spark: SparkSession, alphabets: DataFrame, path: str) ->
     every alphabet already present and generates only new ones.
     """
     wanted = alphabets.select("chars").where(F.col("chars").isNotNull()).distinct()
-    try:
-        stored = spark.read.parquet(path)
+    stored = read_if_present(spark, path)
+    if stored is not None:
         wanted = wanted.join(stored.select("chars").distinct(), "chars", "left_anti")
-    except Exception:
-        stored = None
     cand.digest_lookup(wanted).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

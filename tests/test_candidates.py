@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sievekit.operators import candidates as cand
 from sievekit.plans import puzzle_jobs
+from sievekit.session import read_if_present
 from sievekit.sources.puzzle_files import read_puzzle_files
 
 from . import brute
@@ -161,3 +162,17 @@ def test_lookup_is_reused(spark, tmp_path):
     assert puzzle_jobs.build_digest_lookup(spark, b, path).count() == 6 + 24
     row = puzzle_jobs.build_digest_lookup(spark, a, path).where(F.col("text") == "ab").first()
     assert row.digest == brute.sha("ab") and row.missing == "c"
+
+
+def test_padded_lengths_are_numbers(spark):
+    rows = [(t,) for t in ("0000000004", " 12 ", "2000000000", "0", "-3", "4.0", "", None)]
+    df = spark.createDataFrame(rows, "length_text string").select(cand.parsed_length(F.col("length_text")))
+    assert [r[0] for r in df.collect()] == [4, 12, 2_000_000_000, None, None, None, None, None]
+
+
+def test_only_a_missing_table_reads_as_none(spark, tmp_path):
+    assert read_if_present(spark, f"{tmp_path}/none") is None
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part-0.parquet").write_text("no parquet file, on purpose")
+    with pytest.raises(Exception):
+        read_if_present(spark, f"{tmp_path}/bad").count()
