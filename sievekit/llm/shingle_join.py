@@ -2,11 +2,13 @@
 
 Two sets with a Jaccard similarity of ``s`` or more differ in at most
 ``(|A| + |B|) * (1 - s) / (1 + s)`` shingles. A sketch spreads a set over more parts than
-that, so at least one part holds the same shingles in both sets. Each part keeps parities:
+that, so some parts hold the same shingles in both sets. Each part keeps parities:
 the XOR of its shingles' hashes, which is equal for equal parts and serves as join key, and
 a word in which each shingle flips one bit. The Hamming distance of two sketches made of
 those words never exceeds the number of shingles in which the sets differ, so it
-rules out most candidates before the sets themselves are compared.
+rules out most candidates before the sets themselves are compared. Parts that many texts
+have in common, such as those of a widely shared passage, are left out as join keys as far as
+the bound allows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from sievekit.llm.words import (_mixed, as_long, blocks, cut_words, gram_starts,
 from sievekit.session import materialize, read_table
 
 TILE = 1_000
+# Keys share this many counters, so the table of their frequencies has the same size for any input.
+COUNTERS = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,47 +64,69 @@ def size_band(n: np.ndarray, percent: int) -> np.ndarray:
 def band_parts(band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Most shingles in which two sets of a band or less may differ, and the parts of its sketches.
 
-    There are more parts than differences, by a margin over the parts expected to be empty:
-    a set with fewer empty parts than that margin shares a part that is not empty with
-    every set it links to.
+    There are half as many parts again as differences, so sets that link agree in many parts
+    and may leave out their most common ones.
     """
     largest = np.ceil((100 / percent) ** (band + 1.0) + 1e-6)
-    apart = np.floor(2 * largest * (100 - percent) / (100 + percent))
-    empty = (apart + 1) * np.exp(-largest * percent / 100 / (apart + 1))
-    return apart.astype(np.int64), (apart + 1 + np.ceil(2 * empty) + (apart > 0)).astype(np.int64)
+    apart = np.floor(2 * largest * (100 - percent) / (100 + percent)).astype(np.int64)
+    return apart, apart + 1 + (apart + 1) // 2
 
 
-def _set_rows(size: int, percent: int):
-    """Set size, a 128-bit digest of the set, and its join keys in its own and the next band."""
+def part_keys(hashes: np.ndarray, n: np.ndarray, band: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sketch parts of sets of ``n`` shingles each: join key, owner, whether the part is empty, and ``apart``."""
+    apart, parts = band_parts(band, percent)
+    start = np.cumsum(parts) - parts
+    slot = np.repeat(start, n) + ((hashes >> np.uint64(33)).astype(np.int64) % np.repeat(parts, n))
+    parity = np.zeros(int(parts.sum()), np.uint64)
+    np.bitwise_xor.at(parity, slot, _mixed(hashes))
+    label = (np.repeat(band, parts) << 32 | np.arange(len(parity)) - np.repeat(start, parts)).astype(np.uint64)
+    return _mixed(parity ^ _mixed(label)), np.repeat(np.arange(len(n)), parts), parity == 0, apart
+
+
+def _key_counts(size: int, percent: int):
+    """How often the keys of all sets fall on each of ``COUNTERS`` counters."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in blocks(batches):
+            hashes, first = shingle_sets(batch["text"], size)
+            n = np.diff(first)
+            for step in (0, 1):
+                keys, _, empty, _ = part_keys(hashes, n, size_band(n, percent) + step, percent)
+                counts += np.bincount((keys[~empty] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"counter": pa.array(at.astype(np.int32)), "n": pa.array(counts[at])})
+    return rows
+
+
+def _set_rows(size: int, percent: int, counts: np.ndarray):
+    """Set size, a 128-bit digest of the set, and its join keys in its own and the next band.
+
+    Sets that link agree in all but ``apart`` parts. Each keeps its ``apart + 1`` rarest parts, in an order
+    that is the same for all sets, so that two such sets still have one in common.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             hashes, first = shingle_sets(batch["text"], size)
             n = np.diff(first)
             digests = [np.add.reduceat(np.append(h, np.uint64(0)), first[:-1]) * (n > 0).astype(np.uint64)
                        for h in (hashes, _mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)))] if len(n) else [hashes] * 2
-            own, keys, owner = size_band(n, percent), [], []
-            for band in (own, own + 1):
-                apart, parts = band_parts(band, percent)
-                slot = np.repeat(np.cumsum(parts) - parts, n) + \
-                    ((hashes >> np.uint64(33)).astype(np.int64) % np.repeat(parts, n))
-                parity = np.zeros(int(parts.sum()), np.uint64)
-                order = np.argsort(slot, kind="stable")
-                at = np.flatnonzero(np.diff(slot[order], prepend=-1))
-                if len(at):
-                    parity[slot[order][at]] = np.bitwise_xor.reduceat(_mixed(hashes)[order], at)
-                doc = np.repeat(np.arange(len(n)), parts)
-                part = np.arange(len(parity)) - np.repeat(np.cumsum(parts) - parts, parts)
-                empty = np.bincount(doc[parity == 0], minlength=len(n))
-                used = ((parity != 0) | (empty >= parts - apart)[doc]) & (n > 0)[doc]
-                label = (np.repeat(band, parts) << 32 | part).astype(np.uint64)
-                keys.append(_mixed(parity ^ _mixed(label))[used])
-                owner.append(doc[used])
-            order = np.argsort(np.concatenate(owner), kind="stable")
-            ends = np.searchsorted(np.concatenate(owner)[order], np.arange(len(n) + 1))
+            kept, owners = [], []
+            for step in (0, 1):
+                keys, owner, empty, apart = part_keys(hashes, n, size_band(n, percent) + step, percent)
+                order = np.lexsort((keys, counts[(keys % np.uint64(COUNTERS)).astype(np.int64)], empty, owner))
+                keys, owner = keys[order], owner[order]
+                rank = np.arange(len(keys)) - np.searchsorted(owner, owner)
+                used = (rank <= apart[owner]) & (n > 0)[owner]
+                kept.append(keys[used])
+                owners.append(owner[used])
+            owner = np.concatenate(owners)
+            order = np.argsort(owner, kind="stable")
+            ends = np.searchsorted(owner[order], np.arange(len(n) + 1))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()),
                 "a": as_long(digests[0]), "b": as_long(digests[1]),
-                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), as_long(np.concatenate(keys)[order]))})
+                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), as_long(np.concatenate(kept)[order]))})
     return rows
 
 
@@ -127,15 +153,19 @@ def link_similar(group: pa.Table, size: int, percent: int, forest: Forest) -> No
     spot = (hashes % np.uint64(width)).astype(np.int64)
     np.bitwise_xor.at(sketch, (np.repeat(np.arange(len(ids)), n), spot >> 6),
                       np.uint64(1) << (spot & 63).astype(np.uint64))
+    group_of = np.arange(len(ids))
     for k in range(1, len(ids)):
         total = n[:k] + n[k]
         apart = np.bitwise_count(sketch[:k] ^ sketch[k]).sum(axis=1, dtype=np.int64)
-        for j in np.flatnonzero(apart * (100 + percent) <= total * (100 - percent)):
-            if forest.root(ids[j]) != forest.root(ids[k]):
-                shared = len(np.intersect1d(hashes[first[j]:first[j + 1]], hashes[first[k]:first[k + 1]],
-                                            assume_unique=True))
-                if 100 * shared >= percent * (n[j] + n[k] - shared):
-                    forest.link(ids[j], ids[k])
+        near = np.flatnonzero(apart * (100 + percent) <= total * (100 - percent))
+        # Texts already in one group with this one need no comparison.
+        while len(near := near[group_of[near] != group_of[k]]):
+            j, near = near[0], near[1:]
+            shared = len(np.intersect1d(hashes[first[j]:first[j + 1]], hashes[first[k]:first[k + 1]],
+                                        assume_unique=True))
+            if 100 * shared >= percent * (n[j] + n[k] - shared):
+                forest.link(ids[j], ids[k])
+                group_of[group_of == group_of[j]] = group_of[k]
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -152,7 +182,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     size is spread over many tasks and only a forest of its links is ever written.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialize(docs.mapInArrow(_set_rows(size, percent),
+    counts = np.zeros(COUNTERS, np.int64)
+    for row in docs.select("text").mapInArrow(_key_counts(size, percent), "counter int, n long").groupBy("counter").sum("n").collect():
+        counts[row[0]] = row[1]
+    sets = materialize(docs.mapInArrow(_set_rows(size, percent, counts),
                                        "doc_id long, n_shingles long, a long, b long, keys array<long>"))
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one node from here on: their smallest id.
