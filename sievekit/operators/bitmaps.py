@@ -19,6 +19,8 @@ from ..functions import bits as B
 from ..session import join_small
 
 KEY = "set_id"
+# Words of a range that one row may expand to.
+RANGE_BLOCK = 1 << 16
 
 
 def valid_members(df: DataFrame, key: str = KEY, pos: str = "pos") -> DataFrame:
@@ -43,15 +45,18 @@ def bitmaps_from_ranges(df: DataFrame, key: str = KEY, start: str = "range_start
     """Union of half-open ranges ``[start, end)`` per set, in word form.
 
     A null, equal or smaller end adds nothing. Each range becomes one row per word
-    it touches, with the first and last word masked.
+    it touches, with the first and last word masked. Long ranges are first cut into
+    blocks of words, which are spread over tasks before they are expanded.
     """
     r = df.where(F.col(end).isNotNull() & F.col(start).isNotNull() & (F.col(end) > F.col(start)))
-    first_w = B.word_index(F.col(start))
-    last_w = B.word_index(F.col(end) - 1)
-    spans = r.select(
-        F.col(key).alias(KEY), F.col(start).alias("lo"), (F.col(end) - 1).alias("hi"),
-        F.explode(F.sequence(first_w, last_w)).alias("word_idx"),
-    )
+    first_w = B.word_index(F.col(start).cast("long"))
+    last_w = B.word_index(F.col(end).cast("long") - 1)
+    blocks = r.select(
+        F.col(key).alias(KEY), F.col(start).alias("lo"), (F.col(end) - 1).alias("hi"), last_w.alias("last"),
+        F.explode(F.sequence(first_w, last_w, F.lit(RANGE_BLOCK).cast("long"))).alias("block"),
+    ).repartition(KEY, "block")
+    spans = blocks.select(KEY, "lo", "hi", F.explode(F.sequence(
+        "block", F.least("last", F.col("block") + (RANGE_BLOCK - 1)))).alias("word_idx"))
     lo_bit = F.when(F.col("word_idx") == B.word_index(F.col("lo")), B.bit_index(F.col("lo"))).otherwise(0)
     hi_bit = F.when(F.col("word_idx") == B.word_index(F.col("hi")), B.bit_index(F.col("hi"))).otherwise(63)
     return spans.groupBy(KEY, "word_idx").agg(F.bit_or(B.bits_between(lo_bit, hi_bit)).alias("word"))

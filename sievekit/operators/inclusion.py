@@ -50,15 +50,19 @@ def melt_cells(df: DataFrame, table: str | None = None, columns: list[str] | Non
     if not columns:
         return df.sparkSession.createDataFrame([], "attr string, value string")
     prefix = f"{table}." if qualify and table else ""
+
+    def cell(name: str) -> Column:
+        return F.col(f"`{name.replace('`', '``')}`")
+
     if per_column:
         return union_cells([
-            df.select(F.lit(prefix + c).alias("attr"), F.col(c).cast("string").alias("value"))
-            .where(F.col(c).isNotNull())
+            df.select(F.lit(prefix + c).alias("attr"), cell(c).cast("string").alias("value"))
+            .where(cell(c).isNotNull())
             for c in columns
         ])
     stacked = df.select(
         F.explode(F.array(*[
-            F.struct(F.lit(prefix + c).alias("attr"), F.col(c).cast("string").alias("value"))
+            F.struct(F.lit(prefix + c).alias("attr"), cell(c).cast("string").alias("value"))
             for c in columns
         ])).alias("cell")
     )

@@ -158,9 +158,10 @@ def _unique_names(columns: list) -> list[str]:
     for i, c in enumerate(columns):
         name = c if c else f"_c{i}"
         base, k = name, 1
-        while name in seen:
+        # Column names that differ only in case are the same to Spark.
+        while name.lower() in seen:
             name, k = f"{base}_{k}", k + 1
-        seen.add(name)
+        seen.add(name.lower())
         names.append(name)
     return names
 
@@ -177,10 +178,11 @@ def load_folder_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     bad = data.where(F.col("n_fields") != F.col("expected"))
     bad.select("table_name", "file_name", "line_no", "line").write.mode("overwrite") \
         .parquet(f"{out_dir}/quarantine")
-    good.select("table_name", "line_no", lt.split_fields(F.col("line")).alias("fields")) \
+    good.select("table_name", lt.split_fields(F.col("line")).alias("fields")) \
         .write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/staging")
     heads = lt.headers(lines).select("table_name", "columns").collect()
-    staging = spark.read.parquet(f"{out_dir}/staging")
+    # With its type given, a table named 01 stays apart from one named 1.
+    staging = spark.read.schema("fields array<string>, table_name string").parquet(f"{out_dir}/staging")
     for row in heads:
         names = _unique_names(list(row.columns))
         (staging.where(F.col("table_name") == row.table_name)
