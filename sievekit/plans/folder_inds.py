@@ -176,7 +176,7 @@ def load_folder_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     data = lt.data_lines(lines)
     good = data.where(F.col("n_fields") == F.col("expected"))
     bad = data.where(F.col("n_fields") != F.col("expected"))
-    bad.select("table_name", "file_name", "line_no", "line").write.mode("overwrite") \
+    bad.select("table_name", "file_name", "line_no", "n_fields", "line").write.mode("overwrite") \
         .parquet(f"{out_dir}/quarantine")
     good.select("table_name", lt.split_fields(F.col("line")).alias("fields")) \
         .write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/staging")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sievekit.plans import bitmap_jobs, bloom_jobs, chunk_jobs, folder_inds
+from sievekit.plans import bitmap_jobs, bloom_jobs, chunk_jobs, folder_inds, member_history
 from sievekit.plans.reference_sql import available, reference_sql
 
 from .compare import diff, duck_rows, spark_rows
@@ -28,6 +28,8 @@ JOBS = {
     "previous_set_bit": bitmap_jobs.previous_set_bit,
     "previous_clear_bit": bitmap_jobs.previous_clear_bit,
     "merge_bitmap_increments": bitmap_jobs.merge_bitmap_increments,
+    "member_retention_cohorts": member_history.member_retention_cohorts,
+    "membership_as_of": member_history.membership_as_of,
     "build_bloom": bloom_jobs.build_bloom,
     "build_bloom_per_group": bloom_jobs.build_bloom_per_group,
     "merge_blooms": bloom_jobs.merge_blooms,
