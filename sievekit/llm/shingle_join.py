@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from sievekit.llm.components import Forest, connected_components
 from sievekit.llm.words import (_mixed, as_long, blocks, cut_words, gram_starts, group_bounds, whole_groups,
                                 window_hashes)
+from sievekit.operators.bloom import build_bloom, might_contain
 from sievekit.session import materialize, read_table
 
 TILE = 1_000
 # Keys share this many counters, so the table of their frequencies has the same size for any input.
 COUNTERS = 1 << 17
+FILTER_BITS = 1 << 24
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +209,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         # The pair of tiles (x, y), x <= y, is numbered x * tiles + y.
         .withColumn("pair", F.explode(F.expr(
             "transform(sequence(0, tiles - 1), t -> least(t, tile) * bigint(tiles) + greatest(t, tile))"))))
-    links = (docs.join(placed.select("doc_id", "cluster", "pair"), "doc_id")
+    # Most texts are in no cluster; a filter of fixed size keeps them out of the shuffle.
+    node = F.col("doc_id").cast("string")
+    clustered = might_contain(docs, build_bloom(clusters.select(F.col("id").alias("doc_id")), node, FILTER_BITS), node)
+    links = (clustered.join(placed.select("doc_id", "cluster", "pair"), "doc_id")
              .repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
              .mapInArrow(_tile_links(size, percent), "a long, b long"))
     found = connected_components(links.union(copies.select("least", "doc_id")))
