@@ -70,13 +70,6 @@ def invert(word: Column) -> Column:
     return F.bitwise_not(word)
 
 
-def lowest_bit(word: Column) -> Column:
-    """Index of the lowest set bit of a non-zero word."""
-    long_min = lit_long(-(2 ** 63))
-    below = F.bitwise_not(word).bitwiseAND(F.when(word == long_min, lit_long(0)).otherwise(word - 1))
-    return F.when(word == long_min, F.lit(63)).otherwise(F.bit_count(below)).cast("int")
-
-
 def highest_bit(word: Column) -> Column:
     """Index of the highest set bit of a non-zero word."""
     return (F.length(F.bin(word)) - 1).cast("int")

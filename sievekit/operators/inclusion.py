@@ -190,11 +190,6 @@ def intersect_lists(set_counts: DataFrame) -> DataFrame:
     )
 
 
-def sorted_inds(lists: DataFrame) -> DataFrame:
-    """Dependents with at least one referenced attribute, ordered by name."""
-    return lists.where(F.size("referenced") > 0).orderBy("dependent")
-
-
 def format_inds(pairs: DataFrame) -> DataFrame:
     """Report lines ``A < B, C`` per dependent, the right side sorted by code point."""
     return (
