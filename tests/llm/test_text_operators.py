@@ -182,6 +182,18 @@ def test_toxicity_on_held_out_documents(spark, tables_dirs):
         assert toxicity.score_text(text, readings) == pytest.approx(0.1)
 
 
+def test_toxicity_learns_from_all_but_near_copies(spark):
+    # Made-up words, only for this test. Texts share most of their words, but fewer than 80%.
+    shared = ("the of and to in is was for that with his her not this from they have were been their "
+              "which would about there could other after first also into")
+    own = lambda k: " ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)}q{chr(97 + j)}" for j in range(12))
+    rows = [(k, f"{shared} {own(k)} {'mudlark' if k % 4 == 0 else ''}", int(k % 4 == 0)) for k in range(48)]
+    rows += [(100 + k, f"{shared} {own(50)} oddity {chr(97 + k)}zz", 1) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"), F.lit(True))
+    assert "mudlark" in model.weights and "oddity" not in model.weights
+
+
 def test_main_text():
     tree = html_text.trained_tree()
     # A made-up page with the parts that must go.
