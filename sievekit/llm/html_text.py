@@ -2,8 +2,8 @@
 
 A page is cut into blocks at its block-level tags. Each block is described by its number of
 words and share of linked words, those of its neighbours, and the kind of section it
-stands in. A tree grown from a small table of labelled blocks decides which ones belong to
-the article.
+stands in. A tree grown from small tables of labelled blocks and pages decides which ones
+belong to the article.
 """
 
 from __future__ import annotations
@@ -92,12 +92,35 @@ LABELLED_BLOCKS = """
 8 60 90 0 3 100 0 0
 2 0 0 0 1 100 0 0
 """
+# Labelled pages without article tags: the words of each block, /linked share in %, + if kept.
+LABELLED_PAGES = """
+1/100 1/100 2/100 1/100 7+ 30+ 28+ 33+ 30+ 31+ 2/100 3/100 1/100 5
+12/100 90+ 120+ 75+ 14/100
+25/100 60+ 45+ 52+ 30/100 6
+40/90 150+ 8+ 110+ 6+ 95+ 20/95
+3 2/100 2/100 2/100 5+ 18+ 22+ 19+ 25+ 17+ 4/100 6/100 5/100
+6+ 30+ 30+ 30+ 30+
+30+ 30+ 30+
+9+ 14+ 11+ 8+ 12+ 21+ 9+ 13+
+200+ 180+ 5+ 160+
+1/100 1/100 42+ 38/10+ 36/25+ 41/5+ 7/100 8/100 9/100
+1/100 3/100 8+ 4+ 55+ 20+ 12+ 35+ 4/100 1/100 7
+2 1/100 1/100 3 1/100 1/100 70+ 65+ 3 2/100 2/100 4 1/100
+8/100 7/100 9/100 6/100 8/100 10/100
+15/80 26+ 24/30+ 27+ 29+ 18/75 12/60
+60/100 35+ 40+ 55/85 9
+2/100 16+ 18+ 15+ 20+ 2/100
+1/100 48+ 1/100
+4/50 3/100 10+ 23+ 6+ 26+ 5+ 29+ 3/60 2/100 8
+5/100 3 4/100 2 6/100 4 5/100
+100/95 80/90 300+ 250/3+ 45/100
+"""
 
 
 class Block(NamedTuple):
     text: str
     words: int
-    linked: int
+    linked: float
     section: int
 
 
@@ -193,9 +216,25 @@ def tree_share(tree, row: np.ndarray) -> float:
     return tree
 
 
-def trained_tree(table: str = LABELLED_BLOCKS):
-    """Grow the tree from a table of labelled blocks, one per line, the label last."""
-    rows = np.array([line.split() for line in table.strip().splitlines()], float)
+def page_examples(pages: str) -> np.ndarray:
+    """Labelled blocks from a table of pages, one per line.
+
+    Each block is an example for three sections: an article keeps it, an aside drops it, and
+    only where the section is not known does its label count.
+    """
+    rows = []
+    for page in pages.strip().splitlines():
+        cells = [re.fullmatch(r"(\d+)(?:/(\d+))?(\+?)", cell).groups() for cell in page.split()]
+        for section in (ASIDE, PLAIN, ARTICLE):
+            blocks = [Block("", int(words), int(words) * int(linked or 0) / 100, section) for words, linked, _ in cells]
+            labels = [[section == ARTICLE or (section == PLAIN and kept == "+")] for *_, kept in cells]
+            rows.append(np.hstack([block_features(blocks), labels]))
+    return np.vstack(rows)
+
+
+def trained_tree(table: str = LABELLED_BLOCKS, pages: str = LABELLED_PAGES):
+    """Grow the tree from a table of labelled blocks, one per line, the label last, and labelled pages."""
+    rows = np.vstack([np.array([line.split() for line in table.strip().splitlines()], float), page_examples(pages)])
     return grow_tree(rows[:, :-1], rows[:, -1])
 
 

@@ -206,6 +206,16 @@ def test_main_text():
     assert html_text.main_text("", tree) == html_text.main_text("<p>", tree) == ""
 
 
+@pytest.mark.parametrize("sizes", [(30, 30, 30, 30), (150, 6, 90), (22, 19, 25, 41), (48,)])
+def test_main_text_without_article_tags(sizes):
+    # Made-up pages: paragraphs in a plain <div> between linked menus.
+    paragraphs = [" ".join(f"word{k}" for k in range(n)) for n in sizes]
+    items = "".join(f"<li><a href=/{k}>Menu item</a></li>" for k in range(4))
+    menu = "<div>" + "".join(f"<a href=/{k}>Topic</a> " for k in range(20)) + "</div>"
+    page = f"<body><ul>{items}</ul>{menu}<div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div>{menu}</body>"
+    assert html_text.main_text(page, html_text.trained_tree()) == "\n".join(paragraphs)
+
+
 def test_secrets(spark):
     # Invented credentials and look-alikes, made up for this test.
     digest = lambda k: sha256(str(k).encode()).hexdigest()[:40]
