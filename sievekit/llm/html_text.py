@@ -29,10 +29,12 @@ SECTION_TAGS = frozenset("article aside body details div dl fieldset figure foot
 BLOCK_TAGS = SECTION_TAGS | frozenset("address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend "
                                       "option p pre summary tbody tfoot thead title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that mark menus, adverts, notices, sidebars and reader comments.
+# Names in a class, id or role that mark menus, adverts, notices, sidebars and reader comments. A name
+# is read from its start, as "has-sidebar" and "content-sidebar-wrap" mark what stands beside a sidebar.
 ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|"
-    r"subscribe|sidebar|side-?bar|widget|related|recommended|comments?|disqus|repl(?:y|ies)|menu|nav\w*|"
+    r"(?<!\S)(?:(?!(?:has|with|without|no|content|layout)-)[^\s-]*+-)*"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|"
+    r"subscribe|sidebar|side-?bar|widget|(?P<others>related|recommended|comments?|disqus|repl(?:y|ies))|menu|nav\w*|"
     r"breadcrumbs?|footer|header|masthead|social|share|sharing|login|search|toolbar|complementary|contentinfo)(?![a-z])")
 
 # Comments, the contents of elements that hold no text, and single tags.
@@ -128,7 +130,7 @@ def text_blocks(page: str) -> list[Block]:
     """Cut a page into its non-empty text blocks; white space inside a block becomes one space."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked, in_link, open_tags, at = 0, False, [("", PLAIN)], 0
+    linked, in_link, open_tags, at = 0, False, [("", PLAIN, "")], 0
 
     def close() -> None:
         nonlocal linked
@@ -156,7 +158,7 @@ def text_blocks(page: str) -> list[Block]:
         close()
         if name in VOID_TAGS or name not in SECTION_TAGS:
             if name == "title" and not mark[2]:
-                open_tags.append((name, ASIDE))
+                open_tags.append((name, ASIDE, ""))
             elif name == "title" and open_tags[-1][0] == name:
                 open_tags.pop()
             continue
@@ -167,17 +169,26 @@ def text_blocks(page: str) -> list[Block]:
                     del open_tags[depth:]
                     break
             continue
-        section = open_tags[-1][1]
+        # Tags that may still start an article in here, where only a name or a form speaks against it.
+        parent, section, starters = open_tags[-1]
         names = " ".join(filter(None, (v for m in _NAMED.findall(mark[4]) for v in m))).lower().replace("_", "-")
-        if name in ASIDE_TAGS or (name == "header" and section != ARTICLE) or _HIDDEN.search(mark[4]) or (
-                name not in ("html", "body", *ARTICLE_TAGS) and ASIDE_NAMES.search(names)):
-            section = ASIDE
-        elif name in ARTICLE_TAGS and section != ASIDE:
-            section = ARTICLE
+        named = [] if name in ("html", "body", *ARTICLE_TAGS) else list(ASIDE_NAMES.finditer(names))
+        if _HIDDEN.search(mark[4]) or (name in ASIDE_TAGS and name != "form") or (name == "header" and section != ARTICLE):
+            section, starters = ASIDE, ""
+        elif name in ARTICLE_TAGS:
+            if section != ASIDE or (name in starters and (name == "main" or not ASIDE_NAMES.search(names))):
+                section = ARTICLE
+        elif named or (name == "form" and parent not in ("", "html", "body")):
+            if section != ASIDE:
+                # Articles among comments or related texts, or within an article, are not the page's own.
+                others = any(m["others"] for m in named) or any(tag[0] == "article" for tag in open_tags)
+                section, starters = ASIDE, "main" if others else "main article"
+            elif any(m["others"] for m in named):
+                starters = starters.replace("article", "")
         if name == "body":
             open_tags[1:] = [tag for tag in open_tags[1:] if tag[0] == "html"]
-            section = PLAIN
-        open_tags.append((name, section))
+            section, starters = PLAIN, ""
+        open_tags.append((name, section, starters))
     add(page[at:])
     close()
     return blocks

@@ -216,6 +216,18 @@ def test_main_text_without_article_tags(sizes):
     assert html_text.main_text(page, html_text.trained_tree()) == "\n".join(paragraphs)
 
 
+@pytest.mark.parametrize("wrapper,kept", [
+    ("<div class='content-sidebar-wrap'><main>", True), ("<div class='page has-sidebar'><article>", True),
+    ("<form id=page><div><article>", True), ("<form id=page><div>", True), ("<div class='sidebar-right'><main>", True),
+    ("<div><form><main>", True), ("<main><div class=widget><article>", True), ("<div class='content-sidebar-wrap'>", True), ("<div class='sidebar-left'>", False),
+    ("<div id=comments><article>", False), ("<div class=widget><article class=related>", False),
+    ("<aside><article>", False), ("<div hidden><main>", False)])
+def test_main_text_inside_wrappers(wrapper, kept):
+    text = " ".join(f"word{k}" for k in range(60))
+    page = f"<html><body>{wrapper}<p>{text}</p></body></html>"
+    assert html_text.main_text(page, html_text.trained_tree()) == (text if kept else "")
+
+
 def test_secrets(spark):
     # Invented credentials and look-alikes, made up for this test.
     digest = lambda k: sha256(str(k).encode()).hexdigest()[:40]
