@@ -1,6 +1,7 @@
 """Secrets in text: broad candidates, then a random forest that removes false alarms.
 
-Any long run of key-like characters with a digit is a candidate. A forest trained on labelled
+Any long run of key-like characters with a digit is a candidate, and so is any run of four or
+more after a credential's name or with the prefix of a known kind of key. A forest trained on labelled
 findings judges it by its length, the changes between kinds of characters, how much of it
 dictionary words cover, the path of its document and the words around it.
 """
@@ -15,7 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,512}={0,2}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}")
+# Runs that need neither a digit nor twelve characters, as what stands before or begins them tells enough.
+NAMED_CANDIDATE = re.compile(
+    r"""(?:key|token|secret|passw(?:or)?d|passphrase|pwd|pass|credentials?|auth(?:orization)?|private)["']?\s{0,9}[:=]>?\s{0,9}["']?"""
+    r"""(?:(?:bearer|basic)\s{1,9})?([a-z0-9+/_\-]{4,}={0,2})"""
+    r"""|(?<![a-z0-9+/_\-])((?:akia|asia|aiza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|eyj)[a-z0-9+/_\-]{8,}={0,2})""",
+    re.I | re.A)
 CONTEXT = 40
 _WORD = re.compile(r"[^\W\d_]+")
 _RUNS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
@@ -84,6 +91,19 @@ class Forest:
         return total / len(self.trees)
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order; of two that overlap, the earlier or else longer one stays."""
+    spans = [m.span() for m in CANDIDATE.finditer(text)]
+    named = [m.span(m.lastindex) for m in NAMED_CANDIDATE.finditer(text)]
+    if not named:
+        return spans
+    kept: list[tuple[int, int]] = []
+    for start, end in sorted({*spans, *named}, key=lambda span: (span[0], -span[1])):
+        if not kept or start >= kept[-1][1]:
+            kept.append((start, end))
+    return kept
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate: ``doc_id``, ``start``, ``found``, the text ``before`` and ``after``, ``path``.
 
@@ -91,9 +111,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, m.start(), m[0], text[max(0, m.start() - CONTEXT):m.start()], text[m.end():m.end() + CONTEXT], path or "")
+            found = [(i, start, text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT], path or "")
                      for i, text, path in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "path")))
-                     for m in CANDIDATE.finditer(text or "")]
+                     for start, end in candidate_spans(text or "")]
             columns = list(zip(*found)) if found else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.string()] * 4)],

@@ -236,3 +236,9 @@ def test_secrets(spark):
     docs = spark.createDataFrame([(1, f"set token = {digest(999)} now", None), (2, f"see commit {digest(998)} now", "src"), (3, None, None)],
                                  "doc_id long, text string, path string")
     assert [(r.doc_id, r.start, r.length) for r in secret_scan.scan_secrets(docs, findings).collect()] == [(1, 12, 40)]
+
+
+def test_secret_candidates_of_any_length():
+    # Invented credentials, made up for this test.
+    text = f"password=hunterab, AKIA{'QWER' * 4} then TOKEN = \"{'a9f3' * 300}\" but plain wordswithoutdigits"
+    assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == ["hunterab", "AKIA" + "QWER" * 4, "a9f3" * 300]
