@@ -59,35 +59,46 @@ def covered_words(item: np.ndarray, text: np.ndarray, min_run: int = 3) -> int:
     return int(a.marked.sum())
 
 
-def _leaks(ids: list[int], texts: pa.Array, seed_words: int, min_run: int, percent: int):
+def _leaks(ids: list[int], texts: pa.Array, min_run: int, percent: int):
     """Task function that compares documents with one bounded block of benchmark items."""
     words = cut_words(texts, lower=True, breaks=SYMBOL_BREAKS)
     items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-    seeds, owners = grams(words, seed_words)
+    seeds, owners = grams(words, min_run)
     # An item shorter than a seed is looked up by its first word.
     for k, item in enumerate(items):
-        if 0 < len(item) < seed_words:
+        if 0 < len(item) < min_run:
             seeds, owners = np.append(seeds, item[0]), np.append(owners, k)
     order = np.argsort(seeds)
     seeds, owners = seeds[order], owners[order]
     screen = np.zeros(1 << 20, bool)
     screen[seeds & np.uint64((1 << 20) - 1)] = True
-    short = any(0 < len(item) < seed_words for item in items)
+    # A tile of k words holds at least k / min_run seeds, so a covered item has this many in the document.
+    needed = np.array([percent * len(item) / 100 / min_run for item in items])
+    short = any(0 < len(item) < min_run for item in items)
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             words = cut_words(batch["text"], lower=True, breaks=SYMBOL_BREAKS)
-            found, doc = grams(words, seed_words)
+            found, doc = grams(words, min_run)
             if short:
                 found = np.append(found, words.hashes)
                 doc = np.append(doc, np.repeat(np.arange(len(batch)), np.diff(words.first)))
             near = screen[found & np.uint64((1 << 20) - 1)]
             found, doc = found[near], doc[near]
             low, high = np.searchsorted(seeds, found), np.searchsorted(seeds, found, "right")
-            pairs = {(d, int(k)) for d, lo, hi in zip(doc[high > low].tolist(), low[high > low], high[high > low])
-                     for k in owners[lo:hi]}
+            hit = high > low
+            low, high, doc = low[hit], high[hit], doc[hit]
+            order = np.argsort(doc, kind="stable")
+            pairs = []
+            for at in np.split(order, np.flatnonzero(np.diff(doc[order])) + 1) if len(order) else []:
+                # Every place of an item counts once, however often the document repeats its words.
+                starts, first = np.unique(low[at], return_index=True)
+                sizes = high[at][first] - starts
+                places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+                near_items, n = np.unique(owners[places], return_counts=True)
+                pairs += [(int(doc[at[0]]), int(k)) for k in near_items[n >= needed[near_items]]]
             rows = []
-            for d, k in sorted(pairs):
+            for d, k in pairs:
                 n = len(items[k])
                 covered = covered_words(items[k], words.hashes[words.first[d]:words.first[d + 1]], min(min_run, n))
                 if 100 * covered >= percent * n:
@@ -98,13 +109,12 @@ def _leaks(ids: list[int], texts: pa.Array, seed_words: int, min_run: int, perce
     return leaks
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, min_run: int = 3,
-                    percent: int = 80) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_run: int = 3, percent: int = 80) -> DataFrame:
     """Documents that hold at least ``percent`` of the words of a benchmark item.
 
     Returns ``doc_id``, ``item_id``, ``n_words`` of the item and ``n_covered``, one row per
-    pair found. Words are runs of letters and digits in any case. A pair is compared
-    when it shares ``seed_words`` words in a row. Null and empty texts match nothing.
+    pair found. Words are runs of letters and digits in any case. Runs of
+    ``min_run`` words or more count as held, in any order. Null and empty texts match nothing.
 
     The benchmark is taken in blocks of bounded size, each sent to every task; a larger
     benchmark means more passes over the documents, not more memory.
@@ -117,7 +127,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5,
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
         texts = pa.concat_arrays([c.cast(pa.string()) for c in rows["text"].chunks]) if len(rows) else pa.array([], pa.string())
-        found.append(docs.mapInArrow(_leaks(rows["item_id"].to_pylist(), texts, seed_words, min_run, percent),
+        found.append(docs.mapInArrow(_leaks(rows["item_id"].to_pylist(), texts, min_run, percent),
                                      "doc_id long, item_id long, n_words long, n_covered long"))
     leaks = found[0]
     for more in found[1:]:

@@ -135,6 +135,16 @@ def test_benchmark_leaks(spark, docs):
     assert got == {(1, 1), (2, 1), (8, 1), (None, 1), (50, 1), (11, 5), (12, 5)}
 
 
+def test_benchmark_leaks_in_short_pieces(spark):
+    words = PASSAGE.split()
+    pieces = [words[k:k + 4] for k in range(0, 40, 4)]
+    changed = ["other" if k % 5 == 4 else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(w for p in pieces[::-1] for w in p)), (2, " ".join(changed)),
+                                  (3, " ".join(words[:30]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    assert {(r.doc_id, r.n_covered) for r in decontaminate.benchmark_leaks(docs, items).collect()} == {(1, 40), (2, 32)}
+
+
 def test_mix_reaches_the_weights(spark):
     rows = [(k, "w " * (1 + k % 7), "en" if k % 2 else None, f"src{k % 3}", "web" if k % 5 else "news") for k in range(6_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, domain string")
