@@ -40,7 +40,8 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Choose documents so that sources reach their shares; adds ``domain``, ``n_tokens`` and ``epochs``."""
-    return mixing.mix_sources(mixing.with_domain(docs))
+    docs = mixing.with_domain(docs)
+    return mixing.mix_sources(docs, mixing.source_weights(docs))
 
 
 STAGES = [

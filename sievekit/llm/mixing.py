@@ -110,6 +110,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
             .drop("_key", "_key2", "key", "key2"))
 
 
+# How much a source of each domain weighs in the mix: edited text more than loose talk.
+DOMAIN_WEIGHTS = {"web": 1.0, "books": 3.0, "news": 2.0, "forums": 0.5}
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Target weights of all sources in ``docs``, by their domain: LEVELS and ``weight``."""
+    weights = F.create_map(*(F.lit(x) for pair in DOMAIN_WEIGHTS.items() for x in pair))
+    return docs.select(*LEVELS).distinct().withColumn("weight", weights[F.col("domain")])
+
+
 def with_domain(docs: DataFrame) -> DataFrame:
     """Name the domain of each document: the family that its source's number belongs to."""
     number = F.coalesce(F.regexp_extract("source", r"(\d+)$", 1).try_cast("int"), F.lit(0))
@@ -117,6 +127,7 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Half of all tokens, spread evenly over the sources of every domain and language."""
+    """Half of all tokens, spread over the sources of every domain and language by their weights."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    return mix_sources(with_domain(docs)).select("doc_id", *LEVELS, "n_tokens", "epochs")
+    docs = with_domain(docs)
+    return mix_sources(docs, source_weights(docs)).select("doc_id", *LEVELS, "n_tokens", "epochs")

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sievekit.llm import (decontaminate, html_text, language_model, line_dedup, mixing, repeated_phrases,
                           secret_scan, shingle_join, toxicity)
 from sievekit.llm.components import Forest, connected_components
@@ -160,6 +161,15 @@ def test_mix_reaches_the_weights(spark):
     assert leaves["web", "en", "src0"] == pytest.approx(min(most, web * 3 / 8), rel=0.02)
 
 
+def test_pipeline_mixes_by_domain(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "concat('some words ', id) AS text", "'en' AS lang",
+                                         "concat('src', id % 4) AS source", "15L AS n_chars")
+    found = corpus_pipeline.mix_sources(spark, docs, "").groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("epochs")).alias("n"))
+    # Half of 12,000 tokens, dealt 1 : 3 : 2 : 0.5.
+    want = {"web": 6_000 / 6.5, "books": 18_000 / 6.5, "news": 12_000 / 6.5, "forums": 3_000 / 6.5}
+    assert {r.domain: r.n for r in found.collect()} == pytest.approx(want, abs=3)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_phrases.drop_repeated_phrases(none).count() == 0
