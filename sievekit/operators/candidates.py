@@ -11,14 +11,15 @@ row that needs it:
 * the word space of each distinct ``(residual alphabet, length)`` (``r**L`` rows)
   finds secrets by an equi-join on ``(residual, length, digest)``.
 
-Both spaces grow one symbol per step with ``explode``, which stays inside
-whole-stage code generation; after three steps the prefixes are spread over the
-cluster, so one large space never lands in a single task.
+Both spaces grow with ``explode``, which stays inside whole-stage code generation: orderings
+by one symbol per step, words by a block of symbols per step, so that the length of a word
+does not size the plan. The prefixes are spread over the cluster early, so one large space
+never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.delimited import code_points
@@ -29,11 +30,22 @@ from ..session import join_small, materialize
 _WS = r"^\s+|\s+$"
 
 
+# A row of the solver: everything that decides a puzzle row's result, as given.
+UNIT = ["puzzle_id", "chars", "length_text", "length", "digest", "hints", "hint_list"]
+# Words that one block step adds, at most (one symbol's worth for larger alphabets).
+BLOCK_WORDS = 64
+# Characters of the longest word that is built; one value can't hold a much longer one.
+LONGEST_WORD = 100_000_000
+LONGEST = 2**63 - 1
+
+
 def parsed_length(length_text: Column) -> Column:
-    """The word length: the text without outer white space, if a positive integer."""
+    """The word length: the text without outer white space, if a positive integer.
+
+    Lengths above the largest long count as that one, which no word reaches either.
+    """
     t = F.regexp_replace(length_text, _WS, "")
-    n = t.try_cast("int")
-    return F.when(t.rlike(r"^[0-9]+$") & (n > 0), n)
+    return F.when(t.rlike(r"^0*[1-9][0-9]*$"), F.coalesce(t.try_cast("long"), F.lit(LONGEST)))
 
 
 def parse_puzzles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,8 +72,7 @@ def parse_puzzles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def solve_units(valid: DataFrame) -> DataFrame:
     """Distinct valid rows, ignoring arrival columns: the unit every solver step works on."""
-    return valid.select("puzzle_id", "chars", "length_text", "length", "digest",
-                        "hint_list").distinct()
+    return valid.select(*UNIT).distinct()
 
 
 def spread_partitions(spark) -> int:
@@ -145,13 +156,14 @@ def resolve_hints(units: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def residual_alphabets(units: DataFrame, resolved: DataFrame) -> DataFrame:
     """Units with ``n_resolved`` and ``residual``, chars without resolved symbols, in order."""
-    keys = ["puzzle_id", "chars", "length_text", "length", "digest", "hint_list"]
+    # Rows with the same alphabet and hints exclude the same symbols.
+    keys = ["chars", "hint_list"]
     excluded = resolved.groupBy(*keys).agg(F.collect_set("missing").alias("excluded"))
     joined = units.join(excluded, keys, "left").withColumn(
         "excluded", F.coalesce("excluded", F.array().cast("array<string>")))
     left = F.filter(code_points(F.col("chars")), lambda s: ~F.array_contains(F.col("excluded"), s))
     return joined.select(
-        *keys,
+        *UNIT,
         F.size("excluded").alias("n_resolved"),
         F.array_join(left, "").alias("residual"),
         F.size(left).alias("residual_size"),
@@ -160,27 +172,51 @@ def residual_alphabets(units: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def search_space(residual_size: Column, length: Column) -> Column:
     """``residual_size ** length`` as a long; null when it does not fit one."""
-    return F.aggregate(F.sequence(F.lit(1), length), F.lit(1).cast("long"),
-                       lambda acc, _: F.try_multiply(acc, residual_size.cast("long")))
+    # Two symbols or more exceed a long from length 63 on.
+    power = F.aggregate(F.sequence(F.lit(1), F.least(length, F.lit(64))), F.lit(1).cast("long"),
+                        lambda acc, _: F.try_multiply(acc, residual_size.cast("long")))
+    return F.when(residual_size <= 1, residual_size.cast("long")).otherwise(power)
+
+
+def _words_of(symbols: str, size: str, length: str) -> Column:
+    """All words of ``length`` over ``symbols`` as one array, decoded from the numbers below ``size ** length``."""
+    return F.expr(f"""transform(sequence(0L, cast(pow({size}, {length}) as long) - 1), n ->
+        array_join(transform(sequence({length} - 1, 0), place -> {symbols}[cast(n div cast(pow({size}, place) as long) % {size} as int)]), ''))""")
 
 
 def word_space(shapes: DataFrame) -> DataFrame:
     """Every word of each distinct ``(residual, length)`` as ``(residual, length, word)``.
 
     Symbols repeat; a residual of ``r`` symbols gives ``r**length`` words and an empty
-    residual none. Only the longest length reaches the driver, to fix the number of
-    steps.
+    residual none. A word is a first part and as many blocks as its length asks for. Only the
+    largest number of blocks reaches the driver, to fix the number of steps.
+
+    Two kinds of spaces give no words, so that they can't keep other rows from being
+    solved: those of more words than a long can count, and single words of more than
+    100,000,000 symbols.
     """
     base = (
         shapes.select("residual", "length").distinct()
         .withColumn("symbols", code_points(F.col("residual")))
+        .withColumn("r", F.size("symbols"))
+        .where(((F.col("r") == 1) & (F.col("length") <= LONGEST_WORD))
+               | ((F.col("r") > 1) & search_space(F.col("r"), F.col("length")).isNotNull()))
+        .withColumn("size", F.when(F.col("r") > 1, F.greatest(F.lit(1), F.floor(F.log(F.lit(float(BLOCK_WORDS))) / F.log("r")))).cast("int"))
+        .withColumn("blocks", F.when(F.col("r") > 1, F.expr("cast((length - 1) div size as int)")).otherwise(0))
+        .withColumn("first_size", F.expr("cast(length - blocks * size as int)"))
     )
-    longest = base.agg(F.max("length")).first()[0] or 0
-    start = base.withColumn("text", F.lit(""))
-    grown = _expand(start, longest,
-                    lambda step: F.when(F.col("length") > step, F.col("symbols")).otherwise(_none()),
-                    ["residual", "length"])
-    return grown.select("residual", "length", F.col("text").alias("word"))
+    most = base.agg(F.max("blocks")).first()[0] or 0
+    spread = spread_partitions(shapes.sparkSession)
+    parts = base.repartition(spread, "residual", "length").select(
+        "residual", "length", "blocks", F.when(F.col("blocks") > 0, _words_of("symbols", "r", "size")).alias("block"),
+        F.explode(F.when(F.col("r") == 1, F.array(F.expr("repeat(residual, cast(length as int))")))
+                  .otherwise(_words_of("symbols", "r", "first_size"))).alias("text"))
+    for step in range(most):
+        parts = _after_choice(parts.select("*", F.explode(F.when(F.col("blocks") > step, F.col("block")).otherwise(_none())).alias("s")),
+                              ["residual", "length", "blocks", "block"])
+        if step == 0 and most > 1:
+            parts = parts.repartition(spread, "residual", "length", "text")
+    return parts.select("residual", "length", F.col("text").alias("word"))
 
 
 def match_digests(units: DataFrame, words: DataFrame) -> DataFrame:
@@ -224,6 +260,30 @@ def unresolved_puzzles(solutions: DataFrame) -> DataFrame:
     return solutions.where(F.col("plaintext").isNull()).select("puzzle_id")
 
 
+def explain_unsolved(solved: dict[str, DataFrame]) -> DataFrame:
+    """Why puzzles stay unsolved: ``(puzzle_id, cause, plaintext, bad_hints)``, from the tables of :func:`solve`.
+
+    Open puzzles are searched a second time, over all symbols of their alphabet. If a word
+    fits now, a hint must have excluded one of its symbols: the cause is
+    ``contradictory_hint``, with the smallest such word and the hints to blame. Otherwise it is
+    ``malformed_digest`` where no row's digest is 64 lower-case hex digits, else ``no_word``.
+    """
+    still_open = unresolved_puzzles(solved["solutions"])
+    units = materialize(solved["units"].join(still_open, "puzzle_id", "left_semi"))
+    well_formed = F.col("digest").rlike("^[0-9a-f]{64}$")
+    targets = units.where(well_formed).select("puzzle_id", F.col("chars").alias("residual"), "length", "digest").distinct()
+    fits = match_digests(targets, word_space(targets)).withColumnRenamed("residual", "chars")
+    smallest = Window.partitionBy("puzzle_id").orderBy("plaintext")
+    fits = materialize(fits.withColumn("place", F.dense_rank().over(smallest)).where("place = 1").drop("place"))
+    blamed = (solved["resolved"].join(fits, ["puzzle_id", "chars", "length", "digest"])
+              .where(F.contains("plaintext", "missing")).groupBy("puzzle_id").agg(F.sort_array(F.collect_set("hint")).alias("bad_hints")))
+    causes = units.groupBy("puzzle_id").agg(F.when(F.bool_or(well_formed), "no_word").otherwise("malformed_digest").alias("cause"))
+    words = fits.select("puzzle_id", "plaintext").distinct()
+    return causes.join(words, "puzzle_id", "left").join(blamed, "puzzle_id", "left").select(
+        "puzzle_id", F.when(F.col("plaintext").isNotNull(), "contradictory_hint").otherwise(F.col("cause")).alias("cause"),
+        "plaintext", F.coalesce("bad_hints", F.array().cast("array<string>")).alias("bad_hints"))
+
+
 def solve_summary(raw: DataFrame, valid: DataFrame, solutions: DataFrame,
                   by: str = "batch_file") -> DataFrame:
     """Per ``by`` value: rows read, and distinct puzzles with a valid row solved or open."""

@@ -25,7 +25,8 @@ def parse_puzzles(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "puzzle-parse")
     quarantined.select("puzzle_id", "batch_file", "chars", "length_text", "digest",
                        "reason").write.parquet(f"{run}/quarantine")
-    return valid.select("puzzle_id", "chars", "length", "digest",
+    # A length beyond an int is valid but shown as null.
+    return valid.select("puzzle_id", "chars", F.col("length").try_cast("int").alias("length"), "digest",
                         F.col("hint_list").alias("hints"))
 
 
@@ -72,7 +73,7 @@ def residual_alphabets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate word per distinct (residual, length)."""
-    return _solved(spark, tables_dir)["words"]
+    return _solved(spark, tables_dir)["words"].withColumn("length", F.col("length").cast("int"))
 
 
 def match_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +86,11 @@ def unresolved_puzzles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cand.unresolved_puzzles(_solved(spark, tables_dir)["solutions"])
 
 
+def explain_unsolved_puzzles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per open puzzle the cause, and the word and hints where hints contradict the digest."""
+    return cand.explain_unsolved(_solved(spark, tables_dir))
+
+
 def solve_puzzles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per puzzle id with a valid row; plaintext null when unsolved."""
     return _solved(spark, tables_dir)["solutions"]

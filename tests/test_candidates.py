@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,60 @@ def test_hint_edge_cases(spark):
     assert {r.puzzle_id for r in quarantined.collect()} == {7, 8}
 
 
+def test_long_and_junk_lengths_spoil_no_other_row(spark):
+    # Hints that leave only "A", and lengths that are long, junk, or beyond any number type.
+    only_a = [brute.sha("AC"), brute.sha("BA")]
+    good = [generated_puzzle(k) for k in (1, 2, 3)]
+    rows = [m[0] for m in good] + [
+        (300, "f", None, "ABC", "300", brute.sha("A" * 300), only_a, None),
+        (301, "f", None, "ABC", "20000", brute.sha("A" * 20_000), only_a, None),
+        (302, "f", None, "ABC", "20000", brute.sha("B"), [], None),
+        (303, "f", None, "ABC", "2000000000", brute.sha("B"), only_a, None),
+        (304, "f", None, "ABC", "9" * 40, brute.sha("B"), [], None),
+        (305, "f", None, "AB", "13", brute.sha("ABBABAABBBABA"), [], None),
+        (306, "f", None, "", "3", brute.sha("AAA"), [], None),
+    ]
+    out = cand.solve(spark.createDataFrame(rows, SCHEMA))
+    want = {m[0][0]: m[1] for m in good} | {300: "A" * 300, 301: "A" * 20_000, 305: "ABBABAABBBABA"}
+    assert {r.puzzle_id: r.plaintext for r in out["solutions"].collect()} == {r[0]: want.get(r[0]) for r in rows}
+    space = {r.puzzle_id: (r.residual_size, r.space) for r in cand.hint_coverage(out["units"]).collect()}
+    assert [space[k] for k in (300, 302, 303, 304, 305, 306)] == [(1, 1), (3, None), (1, 1), (3, None), (2, 2 ** 13), (0, 0)]
+
+
+def test_word_space_holds_every_word_once(spark):
+    shapes = [("ab", 1), ("ab", 6), ("ab", 14), ("xyz", 7), ("äöüßé", 5), ("abcdefghi", 4), ("q", 5), ("", 3),
+              ("".join(map(chr, range(0x4E00, 0x4E00 + 70))), 2)]
+    words = cand.word_space(spark.createDataFrame(shapes, "residual string, length long"))
+    got = {(r.residual, r.length): (r.n, r.distinct, r.wrong) for r in words.groupBy("residual", "length").agg(
+        F.count("*").alias("n"), F.countDistinct("word").alias("distinct"),
+        F.count_if((F.length("word") != F.col("length")) | (F.regexp_replace("word", F.concat(F.lit("["), "residual", F.lit("]")), F.lit("")) != ""))
+        .alias("wrong")).collect()}
+    assert got == {(s, n): (len(s) ** n, len(s) ** n, 0) for s, n in shapes if s}
+
+
+def test_reasons_for_unsolved_puzzles(spark):
+    full, word = "ABCD", "AABC"
+    hides_b, hides_c, hides_d = brute.sha("CAD"), brute.sha("DBA"), brute.sha("CBA")
+    rows = [
+        (1, "f", None, full, "4", brute.sha(word), [hides_c, hides_b, hides_b, hides_d], None),
+        (1, "g", None, full, "4", brute.sha("DDDD"), [hides_d], None),
+        (1, "h", None, full, "3", brute.sha(word), [brute.sha("DCB")], None),
+        (2, "f", None, full, "4", brute.sha("ZZZZ"), [hides_b], None),
+        (3, "f", None, full, "4", brute.sha(word).upper(), [], None),
+        (3, "f", None, full, "4", "cut short", [], None),
+        (4, "f", None, full, "4", brute.sha(word), [hides_b], None),
+        (4, "g", None, full, "4", brute.sha(word), [hides_d], None),
+        (5, "f", None, full, "no number", brute.sha(word), [], None),
+        (6, "f", None, full, "4", "cut short", [], None),
+        (6, "f", None, full, "4", brute.sha("ZZZZ"), [], None),
+    ]
+    found = cand.explain_unsolved(cand.solve(spark.createDataFrame(rows, SCHEMA))).collect()
+    # Puzzle 4 is solved by its other row, puzzle 5 has no valid one.
+    assert {r.puzzle_id: tuple(r)[1:] for r in found} == {
+        1: ("contradictory_hint", word, sorted([hides_b, hides_c])), 2: ("no_word", None, []),
+        3: ("malformed_digest", None, []), 6: ("no_word", None, [])}
+
+
 def test_empty_input_finishes(spark):
     out = cand.solve(spark.createDataFrame([], SCHEMA))
     assert out["solutions"].count() == 0
@@ -136,6 +191,21 @@ def test_coverage_on_tables(spark, puzzles):
     assert got == sorted(want)
 
 
+def test_reasons_on_tables(spark, puzzles):
+    d, rows, answers = puzzles
+    got = {r.puzzle_id: tuple(r)[1:] for r in puzzle_jobs.explain_unsolved_puzzles(spark, d).collect()}
+    assert set(got) == {p for p, word in answers.items() if word is None}
+    for pid, (cause, plaintext, bad_hints) in got.items():
+        mine = [r for r in rows if r[0] == pid and r[3] is not None and (r[2] or "").strip().isdigit()]
+        words = sorted({"".join(w) for _, chars, length, digest, _ in mine if len(digest) == 64 and len(chars) ** int(length) < 10 ** 6
+                        for w in itertools.product(chars, repeat=int(length)) if brute.sha("".join(w)) == digest})
+        if words:
+            assert (cause, plaintext) == ("contradictory_hint", words[0]) and bad_hints
+        elif cause != "contradictory_hint":
+            assert (plaintext, bad_hints) == (None, [])
+            assert (cause == "no_word") == any(re.fullmatch("[0-9a-f]{64}", r[3]) for r in mine)
+
+
 def test_puzzle_files_round_trip(spark, tmp_path):
     made = [generated_puzzle(k) for k in range(1, 30)]
     path = tmp_path / "batch_a.csv"
