@@ -12,11 +12,13 @@ aggregation into words uses ``bit_or`` with map-side combining.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import bits as B
-from ..session import join_small
+from ..session import join_small, materialize
 
 KEY = "set_id"
 # Words of a range that one row may expand to.
@@ -232,71 +234,94 @@ def overlapping_sets(members: DataFrame) -> DataFrame:
 
 
 def _fingerprint_part(seed: int) -> Column:
-    return F.sum(F.xxhash64(F.col("pos"), F.lit(seed)).bitwiseAND(B.lit_long(0xFFFFFFFF)))
+    return F.sum(F.xxhash64(F.col("word_idx"), F.col("word"), F.lit(seed)).bitwiseAND(B.lit_long(0xFFFFFFFF)))
+
+
+def _led(sets: DataFrame) -> DataFrame:
+    """Sets that are not the least name of their ``part``, with that name and its number of words."""
+    leaders = sets.groupBy("part").agg(F.min(F.struct(KEY, "n_words")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return sets.join(leaders, "part").where(F.col(KEY) != F.col("leader.set_id")).select(
+        KEY, "n_words", F.col("leader.set_id").alias("group_id"), F.col("leader.n_words").alias("n_leader"))
 
 
-def group_equal_sets(members: DataFrame) -> DataFrame:
+def group_equal_sets(members: DataFrame, fingerprint: Column | None = None) -> DataFrame:
     """``(set_id, group_id)`` for every set equal to another; group_id is the least name.
 
-    Sets are compared by a fingerprint: the member count and three independent
-    32-bit hash sums of the members, so no set is ever gathered into one value. Sets
-    without valid members are empty and equal one another.
+    A fingerprint of each set's words proposes groups (by default their number and two 32-bit
+    hash sums). Every set is then compared word by word with the least name of its group.
+    Those that differ from it are grouped among themselves and compared again, so a
+    fingerprint that different sets share costs a round but never merges them. No set is
+    ever gathered into one value. Sets without valid members are empty and equal one another.
     """
-    m = distinct_members(members)
-    prints = m.groupBy(KEY).agg(
-        F.count("*").alias("n"), _fingerprint_part(1).alias("h1"),
-        _fingerprint_part(2).alias("h2"), _fingerprint_part(3).alias("h3"))
-    zero = F.lit(0).cast("long")
-    every = set_names(members).join(prints, KEY, "left").select(
-        KEY, *[F.coalesce(c, zero).alias(c) for c in ("n", "h1", "h2", "h3")])
-    fp = ["n", "h1", "h2", "h3"]
-    groups = every.groupBy(*fp).agg(F.min(KEY).alias("group_id"), F.count("*").alias("size"))
-    return every.join(groups.where(F.col("size") > 1), fp).select(KEY, "group_id")
+    if fingerprint is None:
+        fingerprint = F.concat_ws(" ", F.count("*"), _fingerprint_part(1), _fingerprint_part(2))
+    prints = build_bitmaps(members).groupBy(KEY).agg(F.count("*").alias("n_words"), fingerprint.alias("part"))
+    sets = materialize(set_names(members).join(prints, KEY, "left").fillna({"n_words": 0, "part": ""}))
+    equal = [_led(sets.where("n_words = 0")).select(KEY, "group_id")]
+    led = materialize(_led(sets.where("n_words > 0")))
+    if not led.isEmpty():
+        compared = led.select(KEY).unionByName(led.select(F.col("group_id").alias(KEY))).distinct()
+        words = materialize(build_bitmaps(members.join(compared, KEY, "left_semi")))
+    while not led.isEmpty():
+        leaders = words.withColumnRenamed(KEY, "group_id").join(led.select("group_id").distinct(), "group_id")
+        same = materialize(led.join(words, KEY).join(leaders, ["group_id", "word_idx", "word"])
+                           .groupBy(KEY, "group_id", "n_words", "n_leader").count()
+                           .where("count = n_words and count = n_leader").select(KEY, "group_id"))
+        equal.append(same)
+        led = materialize(_led(led.join(same, KEY, "left_anti").withColumnRenamed("group_id", "part")))
+    found = reduce(DataFrame.unionByName, equal)
+    return found.unionByName(found.select(F.col("group_id").alias(KEY), "group_id").distinct())
+
+
+# A bucket spans 2 to this power positions, or buckets of the level below: no window of the
+# as-of lookup holds more keys than that, so a hot set is spread over many tasks.
+ASOF_BUCKET_BITS = 16
 
 
-# Positions per bucket of the as-of lookup: a window never holds more than this
-# many keys of one set, so a hot set is spread over many tasks.
-ASOF_BUCKET_BITS = 16
+def _nearest_edge(rows: DataFrame, nxt: bool, strict: bool) -> DataFrame:
+    """Rows without an ``edge``, with the nearest one on the wanted side in their bucket as ``found``.
+
+    Rows are sorted so that the wanted edge always lies behind: a frame that grows from the
+    start is kept up in one pass, one that shrinks towards the end is not.
+    """
+    at = F.col("at").desc() if nxt else F.col("at").asc()
+    is_edge = F.col("edge").isNotNull().cast("int")
+    window = (Window.partitionBy(KEY, "bucket").orderBy(at, is_edge if strict else -is_edge)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("bucket", F.shiftright(F.col("at"), ASOF_BUCKET_BITS))
+    return rows.withColumn("found", F.last("edge", ignorenulls=True).over(window)).where(F.col("edge").isNull()).drop("edge")
 
 
 def asof_lookup(keys: DataFrame, queries: DataFrame, direction: str) -> DataFrame:
     """For each query ``(qid, set_id, t)``: the least key ``>= t`` (``next``) or the
     greatest key ``<= t`` (``previous``) of the same set, or null.
 
-    Two levels keep every window bounded. First, keys and queries meet in windows
-    per ``(set_id, bucket)``. Queries left open then meet a per-bucket summary of
-    the keys (least and greatest key per non-empty bucket) in windows per set, whose
-    size is the number of non-empty buckets rather than the number of keys.
+    Keys and queries meet in windows per set and bucket. Above the keys stands a tree of
+    summaries: each level holds the outermost key of every non-empty bucket below, again in
+    buckets. Buckets whose queries stay open look for the nearest other bucket one level up,
+    until none is open or the top is reached.
     """
     nxt = direction == "next"
     if not nxt and direction != "previous":
         raise ValueError("direction must be 'next' or 'previous'")
-    bucket = F.shiftright(F.col("t"), ASOF_BUCKET_BITS)
-    k = keys.select(KEY, F.col("k").alias("t"), F.col("k"), F.lit(None).cast("long").alias("qid"))
-    q = queries.select(KEY, "t", F.lit(None).cast("long").alias("k"), "qid")
-    both = k.unionByName(q).withColumn("bucket", bucket)
-    is_key = F.col("k").isNotNull()
-    # Rows are sorted so that the wanted key always lies behind: a frame that grows from the
-    # start is kept up in one pass, one that shrinks towards the end is not.
-    at = F.col("t").desc() if nxt else F.col("t").asc()
-    w = (Window.partitionBy(KEY, "bucket").orderBy(at, (~is_key).cast("int"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = F.last("k", ignorenulls=True).over(w)
-    level1 = both.withColumn("found", found).where(F.col("qid").isNotNull()).select(
-        "qid", KEY, "bucket", "found")
-    open_buckets = level1.where(F.col("found").isNull()).select(KEY, "bucket").distinct()
-    summary = keys.groupBy(KEY, F.shiftright(F.col("k"), ASOF_BUCKET_BITS).alias("bucket")).agg(
-        F.min("k").alias("lo"), F.max("k").alias("hi"))
-    s = summary.select(KEY, "bucket", F.col("lo" if nxt else "hi").alias("edge"), F.lit(1).alias("is_key"))
-    o = open_buckets.select(KEY, "bucket", F.lit(None).cast("long").alias("edge"), F.lit(0).alias("is_key"))
-    levels = s.unionByName(o)
-    at = F.col("bucket").desc() if nxt else F.col("bucket").asc()
-    w2 = (Window.partitionBy(KEY).orderBy(at, "is_key")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    edge = F.last("edge", ignorenulls=True).over(w2)
-    level2 = levels.withColumn("far", edge).where(F.col("is_key") == 0).select(KEY, "bucket", "far")
-    return level1.join(level2, [KEY, "bucket"], "left").select(
-        "qid", F.coalesce("found", "far").alias("found"))
+    edges = keys.select(KEY, F.col("k").alias("at"), F.col("k").alias("edge"))
+    wanted = queries.select(KEY, F.col("t").alias("at"), "qid")
+    level = materialize(_nearest_edge(edges.unionByName(wanted, allowMissingColumns=True), nxt, strict=False))
+    levels, bits = [level], 63 - ASOF_BUCKET_BITS
+    while bits > 0:
+        still_open = level.where(F.col("found").isNull()).select(KEY, F.col("bucket").alias("at")).distinct()
+        if still_open.isEmpty():
+            break
+        outermost = F.min("edge") if nxt else F.max("edge")
+        edges = edges.groupBy(KEY, F.shiftright(F.col("at"), ASOF_BUCKET_BITS).alias("at")).agg(outermost.alias("edge"))
+        level = materialize(_nearest_edge(edges.unionByName(still_open, allowMissingColumns=True), nxt, strict=True))
+        levels.append(level)
+        bits -= ASOF_BUCKET_BITS
+    while len(levels) > 1:
+        above = levels.pop().select(KEY, F.col("at").alias("bucket"), F.col("found").alias("far"))
+        below = levels.pop()
+        levels.append(below.join(above, [KEY, "bucket"], "left").withColumn("found", F.coalesce("found", "far")).drop("far"))
+    return levels[0].select("qid", "found")
 
 
 def _run_edges(m: DataFrame, side: str) -> DataFrame:

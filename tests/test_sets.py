@@ -141,6 +141,24 @@ def test_overlaps_and_equal_sets(spark):
     assert groups == {"a": "a", "c": "a", "d": "d", "f": "d"}
 
 
+def test_equal_fingerprints_merge_no_different_sets(spark):
+    sets = {"a": {1, 2}, "b": {1}, "c": {1, 2}, "d": {1, 2, 300}, "e": {1}, "f": {7}, "g": {1}}
+    found = bm.group_equal_sets(_members(spark, sets), fingerprint=F.max(F.lit("all alike")))
+    assert {r.set_id: r.group_id for r in found.collect()} == {"a": "a", "c": "a", "b": "b", "e": "b", "g": "b"}
+
+
+def test_nearest_members_far_apart(spark):
+    """Probes whose neighbours lie many levels of the lookup's tree away."""
+    rng = random.Random(11)
+    held = {0, 5, 2 ** 17, 2 ** 33 + 1, 2 ** 49, 2 ** 62 + 3} | {2 ** 40 + k for k in range(3)}
+    probes = [0, 1, 6, 2 ** 17 - 1, 2 ** 62 + 3, 2 ** 62 + 4, 2 ** 63 - 1] + [rng.randrange(2 ** rng.randint(1, 63)) for _ in range(60)]
+    frame = spark.createDataFrame([(i, "s", p) for i, p in enumerate(probes)] + [(900, "none", 9)], "probe_id long, set_id string, pos long")
+    for direction, best in (("next", lambda p: min((x for x in held if x >= p), default=-1)),
+                            ("previous", lambda p: max((x for x in held if x <= p), default=-1))):
+        got = {r.probe_id: r.result for r in bm.nearest_bit(frame, _members(spark, {"s": held}), direction, "set").collect()}
+        assert got == {i: best(p) for i, p in enumerate(probes)} | {900: -1}
+
+
 def test_filter_members(spark):
     members = _members(spark, {"s": {0, 63, 64, 2 ** 40}})
     probes = spark.createDataFrame(
