@@ -44,26 +44,23 @@ def melt_cells(df: DataFrame, table: str | None = None, columns: list[str] | Non
     the total read is the same as one scan, while every column gets tasks of its
     own and no row is widened into an array of all its cells.
     """
-    if columns is None:
-        columns = [f.name for f in df.schema.fields
-                   if isinstance(f.dataType, MELTED_TYPES)]
-    if not columns:
-        return df.sparkSession.createDataFrame([], "attr string, value string")
     prefix = f"{table}." if qualify and table else ""
-
-    def cell(name: str) -> Column:
-        return F.col(f"`{name.replace('`', '``')}`")
-
+    # Columns go by position: names may hold dots, or differ only in case.
+    melted = [(prefix + f.name, f"c{i}") for i, f in enumerate(df.schema.fields)
+              if (f.name in columns if columns is not None else isinstance(f.dataType, MELTED_TYPES))]
+    if not melted:
+        return df.sparkSession.createDataFrame([], "attr string, value string")
+    df = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
     if per_column:
         return union_cells([
-            df.select(F.lit(prefix + c).alias("attr"), cell(c).cast("string").alias("value"))
-            .where(cell(c).isNotNull())
-            for c in columns
+            df.select(F.lit(attr).alias("attr"), F.col(c).cast("string").alias("value"))
+            .where(F.col(c).isNotNull())
+            for attr, c in melted
         ])
     stacked = df.select(
         F.explode(F.array(*[
-            F.struct(F.lit(prefix + c).alias("attr"), cell(c).cast("string").alias("value"))
-            for c in columns
+            F.struct(F.lit(attr).alias("attr"), F.col(c).cast("string").alias("value"))
+            for attr, c in melted
         ])).alias("cell")
     )
     return stacked.select("cell.attr", "cell.value").where(F.col("value").isNotNull())

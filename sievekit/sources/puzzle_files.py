@@ -31,7 +31,10 @@ def puzzle_rows(lines: DataFrame, sep: str = ";", quote: str = '"') -> DataFrame
 
 
 def read_puzzle_files(spark: SparkSession, folder: str, sep: str = ";", quote: str = '"') -> DataFrame:
-    """All puzzle rows of the files in ``folder``; ``batch_file`` is each row's file name."""
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("batch_file"), "value")
-    return puzzle_rows(lines, sep, quote)
+    """All puzzle rows of the files in ``folder``; ``batch_file`` is each row's file name.
+
+    In a folder that Spark partitioned by ``batch_file``, the partition gives the name.
+    """
+    lines = spark.read.text(folder)
+    name = "batch_file" if "batch_file" in lines.columns else "_metadata.file_name"
+    return puzzle_rows(lines.select(F.col(name).cast("string").alias("batch_file"), "value"), sep, quote)

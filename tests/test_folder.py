@@ -232,3 +232,11 @@ def test_real_folder_matches_line_table(spark, tmp_path):
     assert got == brute.ind_pairs(brute.attribute_values(brute.folder_tables(raw)))
     report = sorted(open(p).read() for p in (tmp_path / "report").glob("part-*"))
     assert "".join(report).strip().splitlines()[0].startswith("a.k < ")
+
+
+def test_names_that_differ_in_case_and_tables_in_parts(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text('"Code";"code";"a.b"\n"1";"x";"1"\n"2";"";"1"\n', encoding="utf-8")
+    # A table written by Spark is a folder of part files, each with the header.
+    spark.createDataFrame([("1",), ("2",), ("3",)], "k string").repartition(2).write.csv(f"{tmp_path}/parts.csv", sep=";", header=True)
+    got = _pairs(folder_inds.discover_inds_in_folder(spark, str(tmp_path), str(tmp_path / "report")))
+    assert got == {("codes.Code", "parts.k"), ("codes.a.b", "codes.Code"), ("codes.a.b", "parts.k")}
