@@ -149,7 +149,7 @@ def resolve_hints(units: DataFrame, lookup: DataFrame) -> DataFrame:
     matched = hints.join(
         lookup.select("chars", F.col("digest").alias("hint"), "text", "missing"),
         ["chars", "hint"],
-    )
+    ).distinct()
     per_unit = units.select("*", F.explode(F.array_distinct("hint_list")).alias("hint"))
     return join_small(per_unit, matched, ["chars", "hint"])
 

@@ -6,11 +6,13 @@ hints, received_at``. See :mod:`sievekit.operators.candidates` for the method.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import candidates as cand
-from ..session import new_run_dir, read_if_present, read_table
+from ..session import join_small, materialize, new_run_dir, read_if_present, read_table, work_root
 from ..sources.sinks import solution_lines as render_solution_lines
 from ..sources.sinks import write_solutions
 
@@ -35,29 +37,46 @@ def permutation_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cand.permutation_space(_raw(spark, tables_dir))
 
 
+# Files that each digest lookup is spread over, by alphabet and digest.
+LOOKUP_BUCKETS = 32
+
+
 def build_digest_lookup(spark: SparkSession, alphabets: DataFrame, path: str) -> DataFrame:
     """Extend the stored hint lookup at ``path`` with alphabets it lacks; return it.
 
-    The table is partitioned by nothing and only appended to, so a later run reuses
-    every alphabet already present and generates only new ones.
+    The lookup is a table bucketed by alphabet and digest, so joins on them do not shuffle it.
+    An alphabet counts as present once all its rows are written. If a run is cut off before
+    that, or two runs add one alphabet at the same time, some rows are there twice.
     """
+    name = f"sievekit_lookup_{sha256(path.encode()).hexdigest()[:16]}"
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} (chars STRING, text STRING, missing STRING, digest STRING) USING parquet
+                  CLUSTERED BY (chars, digest) INTO {LOOKUP_BUCKETS} BUCKETS LOCATION '{path}/rows'""")
     wanted = alphabets.select("chars").where(F.col("chars").isNotNull()).distinct()
-    stored = read_if_present(spark, path)
-    if stored is not None:
-        wanted = wanted.join(stored.select("chars").distinct(), "chars", "left_anti")
-    cand.digest_lookup(wanted).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    present = read_if_present(spark, f"{path}/alphabets", "chars string")
+    missing = materialize(wanted if present is None else wanted.join(present, "chars", "left_anti"))
+    if not missing.isEmpty():
+        cand.digest_lookup(missing).repartition(LOOKUP_BUCKETS, "chars", "digest").write.insertInto(name)
+        missing.write.mode("append").parquet(f"{path}/alphabets")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def shared_lookup(spark: SparkSession, alphabets: DataFrame) -> DataFrame:
+    """The lookup that all puzzle jobs with the same work folder share and extend."""
+    return build_digest_lookup(spark, alphabets, f"{work_root(spark)}/digest-lookup")
 
 
 def digest_lookup_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hint digest lookup for every alphabet in use, written for reuse by later runs."""
-    path = f"{new_run_dir(spark, 'digest-lookup')}/lookup"
-    return build_digest_lookup(spark, _raw(spark, tables_dir), path).select(
-        "chars", "text", "missing", "digest")
+    """Hint digest lookup for every alphabet in use, stored where later runs and the solver find it."""
+    alphabets = _raw(spark, tables_dir).select("chars").distinct()
+    lookup = shared_lookup(spark, alphabets)
+    return (join_small(lookup, alphabets, "chars", "left_semi").dropDuplicates(["chars", "text"])
+            .select("chars", "text", "missing", "digest"))
 
 
 def _solved(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return cand.solve(_raw(spark, tables_dir))
+    raw = _raw(spark, tables_dir)
+    return cand.solve(raw, shared_lookup(spark, raw))
 
 
 def resolve_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +123,7 @@ def hint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def solve_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch file: rows read, puzzles solved and puzzles open."""
     raw = _raw(spark, tables_dir)
-    out = cand.solve(raw)
+    out = cand.solve(raw, shared_lookup(spark, raw))
     return cand.solve_summary(raw, out["valid"], out["solutions"])
 
 
@@ -126,7 +145,7 @@ def solve_puzzle_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Dat
     Unsolvable rows get a null plaintext and empty input gives empty outputs, so the
     job always finishes.
     """
-    out = cand.solve(raw)
+    out = cand.solve(raw, shared_lookup(spark, raw))
     out["quarantined"].select("puzzle_id", "batch_file", "chars", "length_text", "digest",
                               "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     out["solutions"].write.mode("overwrite").parquet(f"{out_dir}/solutions")

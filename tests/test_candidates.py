@@ -234,6 +234,20 @@ def test_lookup_is_reused(spark, tmp_path):
     assert row.digest == brute.sha("ab") and row.missing == "c"
 
 
+def test_stored_lookup_is_not_shuffled_or_made_again(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "lookup")
+    alphabet = spark.createDataFrame([("abcd",)], "chars string")
+    puzzle_jobs.build_digest_lookup(spark, alphabet, path)
+    monkeypatch.setattr(cand, "digest_lookup", lambda alphabets: pytest.fail("generated again"))
+    lookup = puzzle_jobs.build_digest_lookup(spark, alphabet, path)
+    hints = spark.createDataFrame([("abcd", brute.sha("dab"))], "chars string, digest string")
+    joined = lookup.hint("merge").join(hints, ["chars", "digest"])
+    assert [(r.text, r.missing) for r in joined.collect()] == [("dab", "c")]
+    # One exchange, and that is the hints'.
+    final_plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
 def test_padded_lengths_are_numbers(spark):
     rows = [(t,) for t in ("0000000004", " 12 ", "2000000000", "0", "-3", "4.0", "", None)]
     df = spark.createDataFrame(rows, "length_text string").select(cand.parsed_length(F.col("length_text")))
