@@ -262,3 +262,14 @@ def test_secret_candidates_of_any_length():
     # Invented credentials, made up for this test.
     text = f"password=hunterab, AKIA{'QWER' * 4} then TOKEN = \"{'a9f3' * 300}\" but plain wordswithoutdigits"
     assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == ["hunterab", "AKIA" + "QWER" * 4, "a9f3" * 300]
+
+
+def test_disguised_words_of_any_length_are_restored():
+    # Made-up insults: drawn out, spaced out and long.
+    letters = toxicity.letter_model({"clown": 50, "the": 500, "own": 40, "cloud": 30, "incomprehensibilitiesandclownery": 20})
+    model = toxicity.ToxicityModel({"clown": 0.95, "incomprehensibilitiesandclownery": 0.9}, 0.05, letters)
+    score = lambda text: toxicity.score_text(text, toxicity.TokenReadings(model))
+    assert score("you cl" + "o" * 70 + "wn") > 0.9
+    assert score("c" * 30 + "l" * 30 + "0" * 30 + "wn!") > 0.9
+    assert score("oh " + " ".join("incomprehensibilitiesandclownery") + " !") > 0.85
+    assert score("the " + "x7" * 5_000) < 0.1
