@@ -26,7 +26,9 @@ from sievekit.llm.words import (_mixed, as_long, blocks, cut_words, gram_starts,
 from sievekit.operators.bloom import build_bloom, might_contain
 from sievekit.session import materialize, read_table
 
-TILE = 1_000
+# Documents of a tile. Each document's text is sent to every pair of tiles that holds its own.
+TILE = 4_000
+GROUP = ["cluster", "band", "pair"]
 # Keys share this many counters, so the table of their frequencies has the same size for any input.
 COUNTERS = 1 << 17
 FILTER_BITS = 1 << 24
@@ -135,9 +137,9 @@ def _set_rows(size: int, percent: int, counts: np.ndarray):
 def _tile_links(size: int, percent: int):
     """Link the texts of each pair of tiles, and yield a forest with the same components."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["cluster", "pair"]):
+        for table in whole_groups(batches, GROUP):
             forest = Forest()
-            bounds = group_bounds(table, ["cluster", "pair"])
+            bounds = group_bounds(table, GROUP)
             for start, end in zip(bounds[:-1], bounds[1:]):
                 link_similar(table.slice(start, end - start), size, percent, forest)
             a, b = forest.edges()
@@ -148,8 +150,11 @@ def _tile_links(size: int, percent: int):
 def link_similar(group: pa.Table, size: int, percent: int, forest: Forest) -> None:
     """Join in ``forest`` the texts of a group whose similarity reaches ``percent`` out of 100."""
     ids = group["doc_id"].to_pylist()
-    hashes, first = shingle_sets(group["text"].combine_chunks(), size)
-    n = np.diff(first)
+    # Cut block by block: the sets are small next to what cutting words takes.
+    sets = [shingle_sets(batch["text"], size) for batch in blocks(group.select(["text"]).to_batches())]
+    hashes = np.concatenate([found for found, _ in sets])
+    n = np.concatenate([np.diff(first) for _, first in sets])
+    first = np.append(0, np.cumsum(n))
     width = 64 * max(1, int(n.max()) // 8)
     sketch = np.zeros((len(ids), width // 64), np.uint64)
     spot = (hashes % np.uint64(width)).astype(np.int64)
@@ -170,6 +175,26 @@ def link_similar(group: pa.Table, size: int, percent: int, forest: Forest) -> No
                 group_of[group_of == group_of[j]] = group_of[k]
 
 
+def _placed(clusters: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and :data:`GROUP`: the groups in which each clustered document is compared.
+
+    Only sets of the same or neighbouring size bands can link. So a cluster of more than
+    ``TILE`` documents is first split by size, each part holding two neighbouring bands, and
+    only then into pairs of tiles.
+    """
+    total = clusters.groupBy("component").agg(F.count("*").alias("total"))
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
+    parts = (clusters.join(total, "component").join(sizes, "doc_id").select(
+        "doc_id", F.col("component").alias("cluster"),
+        F.explode(F.when(F.col("total") > TILE, F.array(band, band - 1)).otherwise(F.array(F.lit(0)))).alias("band")).distinct())
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    counted = parts.join(parts.groupBy("cluster", "band").agg(F.count("*").alias("n")), ["cluster", "band"])
+    # The pair of tiles (x, y), x <= y, is numbered x * tiles + y.
+    return (counted.select("doc_id", "cluster", "band", tiles.alias("tiles"), F.pmod(F.xxhash64("doc_id"), tiles).cast("int").alias("tile"))
+            .select("doc_id", "cluster", "band", F.explode(F.expr(
+                "transform(sequence(0, tiles - 1), t -> least(t, tile) * bigint(tiles) + greatest(t, tile))")).alias("pair")))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -201,19 +226,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             .select("doc_id", before.alias("before")).where("before != doc_id")
             .select(F.col("before").alias("a"), F.col("doc_id").alias("b")))
     clusters = connected_components(ties)
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    placed = (clusters.join(sizes, "component").select(
-        F.col("id").alias("doc_id"), F.col("component").alias("cluster"), tiles.alias("tiles"),
-        F.pmod(F.xxhash64("id"), tiles).cast("int").alias("tile"))
-        # The pair of tiles (x, y), x <= y, is numbered x * tiles + y.
-        .withColumn("pair", F.explode(F.expr(
-            "transform(sequence(0, tiles - 1), t -> least(t, tile) * bigint(tiles) + greatest(t, tile))"))))
+    placed = _placed(clusters.withColumnRenamed("id", "doc_id"), linked.select("doc_id", "n_shingles").distinct(), percent)
     # Most texts are in no cluster; a filter of fixed size keeps them out of the shuffle.
     node = F.col("doc_id").cast("string")
     clustered = might_contain(docs, build_bloom(clusters.select(F.col("id").alias("doc_id")), node, FILTER_BITS), node)
-    links = (clustered.join(placed.select("doc_id", "cluster", "pair"), "doc_id")
-             .repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
+    links = (clustered.join(placed, "doc_id").repartition(*GROUP).sortWithinPartitions(*GROUP)
              .mapInArrow(_tile_links(size, percent), "a long, b long"))
     found = connected_components(links.union(copies.select("least", "doc_id")))
     return (sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")

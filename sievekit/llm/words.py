@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ASCII_SPACE = b"\t\n\x0b\x0c\r "
-BLOCK_BYTES = 2 << 20
+# Arrays of about 25 times this size are in memory at once.
+BLOCK_BYTES = 512 << 10
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,7 +52,10 @@ class Words(NamedTuple):
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``limit`` bytes of text; a longer text stands alone."""
+    """Cut batches into runs of rows with about ``limit`` bytes of text; a longer text stands alone.
+
+    Python workers serve many tasks, so memory that a finished task has freed is given back.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes, dtype=np.int64)
@@ -61,6 +65,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(at + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()
 
 
 def cut_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE_BREAKS) -> Words:

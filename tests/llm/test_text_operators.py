@@ -1,6 +1,7 @@
 """The text operators against plain-Python versions, over small rows with odd ones among them."""
 
 import math
+import random
 from collections import Counter
 from hashlib import sha256
 
@@ -264,6 +265,28 @@ def test_secret_candidates_of_any_length():
     assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == ["hunterab", "AKIA" + "QWER" * 4, "a9f3" * 300]
 
 
+def test_large_clusters_are_compared_by_size_and_tile(spark, monkeypatch):
+    """Texts of many sizes that hang together in one cluster, in tiles far smaller than it."""
+    monkeypatch.setattr(shingle_join, "TILE", 7)
+    draw = random.Random(6)
+    base = [f"w{k}" for k in range(400)]
+    rows = []
+    for k in range(150):
+        words = base[:int(12 * 1.2 ** draw.randint(0, 18))]
+        for _ in range(draw.randint(0, max(1, len(words) // 40))):
+            words[draw.randrange(len(words))] = f"x{k}"
+        rows.append((k, " ".join(words)))
+    sets = {k: {tuple(text.split()[i:i + 3]) for i in range(len(text.split()) - 2)} for k, text in rows}
+    forest = Forest()
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                forest.link(a, b)
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), size=3).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: forest.root(k) for k in sets}
+    assert len({r.component_id for r in got}) > 5
+
+
 def test_disguised_words_of_any_length_are_restored():
     # Made-up insults: drawn out, spaced out and long.
     letters = toxicity.letter_model({"clown": 50, "the": 500, "own": 40, "cloud": 30, "incomprehensibilitiesandclownery": 20})
