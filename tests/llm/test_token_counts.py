@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from sievekit.llm import token_counts
 from sievekit.llm.token_counts import TokenCounter, with_token_counts
 
-SIGNS = ["a", "b", "s", "t", "r", "e", "v", "l", "'", " ", " ", "\n", "1", "?", "é", "日", "the", "ing", "　", "\x85", "\x1c", "<|endoftext|>"]
+SIGNS = ["a", "b", "s", "t", "r", "e", "v", "l", "'", " ", " ", "\n", "1", "?", "é", "日", "the", "ing", "\u3000", "\x85", "\x1c", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
