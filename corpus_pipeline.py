@@ -25,17 +25,40 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as one value, ``row``, beside ``key``, which rows share only if they repeat an id and text.
+
+    Ids may be missing, or stand for several texts; no text is judged by another's id.
+    """
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = (shingle_join.similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, and one of rows that repeat an id and text.
+
+    It is the one with the smallest id; documents without an id come last.
+    """
+    keyed = _keyed(docs)
+    near = (shingle_join.similar_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+            .where("component_id != doc_id").select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")))
+    members = materialize(near.union(near.select("group", "group")).distinct())
+    rows = keyed.groupBy("key").agg(F.min("row.doc_id").alias("doc_id"), F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = members.join(rows, "key").groupBy("group").agg(F.min(order)["key"].alias("first"))
+    copies = members.join(first, "group").where("key != first").select("key", F.lit(False).alias("kept"))
+    repeated = rows.where("n > 1").select("key", F.lit(True).alias("kept"))
+    marks = materialize(copies.union(repeated).groupBy("key").agg(F.min("kept").alias("kept")))
+    marked = keyed.join(marks, "key", "left")
+    return marked.where("kept is null").union(marked.where("kept").dropDuplicates(["key"])).select("row.*")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaked = (decontaminate.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-              .select("doc_id").distinct())
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaked = (decontaminate.benchmark_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"),
+                                            read_table(spark, tables_dir, "benchmark"))
+              .select(F.col("doc_id").alias("key")).distinct())
+    return keyed.join(leaked, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,15 +37,15 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        rows = pa.RecordBatch.from_struct_array(batch["row"])
         texts, before, dropped = [], [], []
-        for lines, common in zip(_text_lines(batch), batch["_common"].to_pylist()):
+        for lines, common in zip(_text_lines(rows), batch["common"].to_pylist()):
             common = set(common or ())
             kept = [line for line in lines if line_key(line) not in common] if common else lines
             texts.append("\n".join(kept))
             before.append(len(lines))
             dropped.append(len(lines) - len(kept))
-        columns = dict(zip(batch.schema.names, batch.columns))
-        del columns["_common"]
+        columns = dict(zip(rows.schema.names, rows.columns))
         columns |= {"text": pa.array(texts, pa.string()), "n_lines": pa.array(before, pa.int64()),
                     "n_dropped": pa.array(dropped, pa.int64())}
         yield pa.RecordBatch.from_pydict(columns)
@@ -60,16 +60,17 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     line, and empty lines are never dropped. Rows with the same ``doc_id`` (or with none)
     count as one document. Columns already named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    docs = docs.drop("n_lines", "n_dropped", "_common", "_doc")
+    docs = docs.drop("n_lines", "n_dropped")
     # One row for each document and key: a line repeated within a document counts once.
     keys = materialize(docs.select("doc_id", "text").mapInArrow(_line_keys, LINE_KEYS)
                        .select("doc_id", F.explode("keys").alias("key")).dropDuplicates())
     common = keys.groupBy("key").count().where(F.col("count") >= min_docs).select("key")
     # Each document gets only its own common keys, so nothing is sized by the corpus.
-    found = (keys.join(common, "key").groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.collect_list("key").alias("_common")))
+    found = keys.join(common, "key").groupBy("doc_id").agg(F.collect_list("key").alias("common"))
     schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").drop("_doc")
+    # The row travels as one value, so that no column of it can clash with the names used here.
+    return (docs.select(F.struct("*").alias("row"))
+            .join(found, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left").select("row", "common")
             .mapInArrow(_without_common, schema))
 
 

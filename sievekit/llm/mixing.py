@@ -67,8 +67,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     budget is ``share`` of all tokens. Every epoch puts a leaf's documents into a new order
     drawn from ``seed``; the leaf's budget takes whole epochs, then the first documents of
     the next, and the document on the border if at least half of it fits. Returns the
-    chosen rows with ``n_tokens`` and ``epochs``, how often each is used. Texts without
-    words are never chosen.
+    chosen rows with ``n_tokens`` and ``epochs``, how often each is used; columns already named
+    so are replaced. Rows that repeat an id and text get the same epochs. Texts without words
+    are never chosen.
     """
     docs = docs.drop("n_tokens", "epochs")
     named = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LEVELS]
@@ -104,10 +105,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
               .union(border.select(columns))
               .union(placed.where(~inside & (F.col("before") >= F.col("rest"))).withColumn("more", F.lit(0)).select(columns))
               .select("key", "key2", "n_tokens", (F.col("whole") + F.col("more")).cast("int").alias("epochs"))
-              .where("epochs > 0").dropDuplicates(["key", "key2"]))
-    return (docs.withColumns({"_key": key[0], "_key2": key[1]})
-            .join(picked, (F.col("_key") == F.col("key")) & (F.col("_key2") == F.col("key2")))
-            .drop("_key", "_key2", "key", "key2"))
+              .where("epochs > 0").groupBy("key", "key2", "n_tokens").agg(F.max("epochs").alias("epochs")))
+    # The row travels as one value, so that no column of it can clash with the names used here.
+    return docs.select(F.struct("*").alias("row"), *key).join(picked, ["key", "key2"]).select("row.*", "n_tokens", "epochs")
 
 
 # How much a source of each domain weighs in the mix: edited text more than loose talk.
