@@ -83,17 +83,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
         chosen = weights.select(*named, F.col("weight").cast("double")).dropDuplicates(list(LEVELS))
         leaves = leaves.join(chosen, list(LEVELS), "left").fillna(1.0, ["weight"]).where("weight > 0")
     total = sizes.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    budgets = leaf_budgets(leaves, share * total, max_epochs).select(
+    # Written once, as every step below asks for them: one row per source, not per document.
+    budgets = materialize(leaf_budgets(materialize(leaves), share * total, max_epochs).select(
         *LEVELS, F.floor(F.col("given") / F.col("n_tokens") + 1e-9).alias("whole"),
-        (F.col("given") - F.floor(F.col("given") / F.col("n_tokens") + 1e-9) * F.col("n_tokens")).alias("rest"))
+        (F.col("given") - F.floor(F.col("given") / F.col("n_tokens") + 1e-9) * F.col("n_tokens")).alias("rest")))
     # The order within the last, partial epoch, in slices: a large source is never sorted
     # as a whole, only the one slice in which its budget ends.
     place = F.xxhash64(F.lit(seed), "whole", "key")
     placed = sizes.join(budgets, list(LEVELS)).withColumn("place", place).withColumn(
         "slice", F.shiftrightunsigned("place", 64 - _SLICES.bit_length() + 1))
     by_slice = Window.partitionBy(*LEVELS).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (placed.groupBy(*LEVELS, "slice").agg(F.sum("n_tokens").alias("size"))
-              .withColumn("before", F.coalesce(F.sum("size").over(by_slice), F.lit(0))))
+    slices = materialize(placed.groupBy(*LEVELS, "slice").agg(F.sum("n_tokens").alias("size"))
+                         .withColumn("before", F.coalesce(F.sum("size").over(by_slice), F.lit(0))))
     placed = placed.join(slices, [*LEVELS, "slice"])
     inside = F.col("before") + F.col("size") <= F.col("rest")
     within = Window.partitionBy(*LEVELS, "slice").orderBy("place", "key2").rowsBetween(Window.unboundedPreceding, -1)
