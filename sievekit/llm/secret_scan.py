@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}")
 # Runs that need neither a digit nor twelve characters, as what stands before or begins them tells enough.
+# After a name, a value in quotes reaches to the closing quote. Without quotes it may hold symbols too, but ends
+# before the next field of a query string and before the marks that end a sentence.
 NAMED_CANDIDATE = re.compile(
-    r"""(?:key|token|secret|passw(?:or)?d|passphrase|pwd|pass|credentials?|auth(?:orization)?|private)["']?\s{0,9}[:=]>?\s{0,9}["']?"""
-    r"""(?:(?:bearer|basic)\s{1,9})?([a-z0-9+/_\-]{4,}={0,2})"""
+    r"""(?:key|token|secret|passw(?:or)?d|passphrase|pwd|pass|credentials?|auth(?:orization)?|private)["']?\s*+[:=]>?\s*+"""
+    r"""(?:["'](?:(?:bearer|basic)\s++)?([^\s"']{4,})(?=["'])"""
+    r"""|["']?(?:(?:bearer|basic)\s++)?([^\s"'<>,;()\[\]{}&]*(?:&(?!\w+=)[^\s"'<>,;()\[\]{}&]*)*(?<![.:!?&])))"""
     r"""|(?<![a-z0-9+/_\-])((?:akia|asia|aiza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|eyj)[a-z0-9+/_\-]{8,}={0,2})""",
     re.I | re.A)
+NAMED_LENGTH = 4
 CONTEXT = 40
 _WORD = re.compile(r"[^\W\d_]+")
 _RUNS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
@@ -94,7 +98,7 @@ class Forest:
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate in a text, in order; of two that overlap, the earlier or else longer one stays."""
     spans = [m.span() for m in CANDIDATE.finditer(text)]
-    named = [m.span(m.lastindex) for m in NAMED_CANDIDATE.finditer(text)]
+    named = [m.span(m.lastindex) for m in NAMED_CANDIDATE.finditer(text) if len(m[m.lastindex]) >= NAMED_LENGTH]
     if not named:
         return spans
     kept: list[tuple[int, int]] = []

@@ -265,6 +265,15 @@ def test_secret_candidates_of_any_length():
     assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == ["hunterab", "AKIA" + "QWER" * 4, "a9f3" * 300]
 
 
+@pytest.mark.parametrize("text, found", [
+    # Made-up passwords, only for this test.
+    ("password=P@ssw0rd!x9 is set", "P@ssw0rd!x9"), ("pwd: Tr0ub4dor&3.", "Tr0ub4dor&3"),
+    ("secret =" + " " * 12 + "h0rse#staple", "h0rse#staple"), ("'password': 'a(b),c;d!'", "a(b),c;d!"),
+    ("/login?token=ab%21cd&next=home", "ab%21cd"), ("the key: no, wait", None), ("token = ...!!", None)])
+def test_named_secrets_may_hold_symbols(text, found):
+    assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == ([found] if found else [])
+
+
 def test_large_clusters_are_compared_by_size_and_tile(spark, monkeypatch):
     """Texts of many sizes that hang together in one cluster, in tiles far smaller than it."""
     monkeypatch.setattr(shingle_join, "TILE", 7)
