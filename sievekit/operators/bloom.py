@@ -63,6 +63,11 @@ def merge_blooms(*filters: BloomTable) -> BloomTable:
     return BloomTable(merged, filters[0].num_bits, by)
 
 
+def merge_groups(bloom: BloomTable) -> BloomTable:
+    """OR the filters of all groups into one, in a single pass over their words."""
+    return BloomTable(bloom.words.groupBy("word_idx").agg(F.bit_or("word").alias("word")), bloom.num_bits)
+
+
 def might_contain(df: DataFrame, bloom: BloomTable, key: Column) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in the filter (every true member is kept).
 

@@ -44,17 +44,13 @@ def build_bloom_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_blooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filters built per UTC month of ``added_at``, merged by OR into one."""
+    """Filters built per UTC month of ``added_at``, merged by OR into one.
+
+    All months are built in one scan. Members without a time form a group of their own.
+    """
     m = _members(spark, tables_dir).withColumn("month", utc_month(F.col("added_at")))
-    months = [r.month for r in m.select("month").distinct().collect()]
-    filters = [
-        bf.build_bloom(m.where(F.col("month") == month),
-                       member_key(F.col("set_id"), F.col("pos")), DEFAULT_BLOOM_BITS)
-        for month in months
-    ]
-    if not filters:
-        return spark.createDataFrame([], "word_idx bigint, word bigint")
-    return bf.merge_blooms(*filters).words
+    monthly = bf.build_bloom(m, member_key(F.col("set_id"), F.col("pos")), DEFAULT_BLOOM_BITS, by=["month"])
+    return bf.merge_groups(monthly).words
 
 
 def bloom_filter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

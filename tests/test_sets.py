@@ -180,6 +180,8 @@ def test_bloom_properties(spark):
     halves = [bf.build_bloom(df.where(F.col("pos") % 2 == r), key, 1 << 20) for r in (0, 1)]
     merged = _words(bf.merge_blooms(*halves).words.withColumn("set_id", F.lit("x")))
     assert merged == _words(big.words.withColumn("set_id", F.lit("x")))
+    grouped = bf.merge_groups(bf.build_bloom(df, key, 1 << 20, by=["set_id"]))
+    assert _words(grouped.words.withColumn("set_id", F.lit("x"))) == merged
     with pytest.raises(ValueError):
         bf.merge_blooms(small, big)
     outsiders = spark.createDataFrame([(f"z{i}", i) for i in range(5000)], "set_id string, pos long")
