@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sievekit.operators import candidates as cand
 from sievekit.plans import puzzle_jobs
-from sievekit.session import read_if_present
+from sievekit.session import join_small, read_if_present
 from sievekit.sources.puzzle_files import read_puzzle_files
 
 from . import brute
@@ -260,3 +260,10 @@ def test_only_a_missing_table_reads_as_none(spark, tmp_path):
     (tmp_path / "bad" / "part-0.parquet").write_text("no parquet file, on purpose")
     with pytest.raises(Exception):
         read_if_present(spark, f"{tmp_path}/bad").count()
+
+
+def test_generated_rows_are_not_sent_through_the_driver(spark):
+    words = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(1000))).alias("n"))
+    joined = join_small(words, spark.range(5).select(F.col("id").cast("int").alias("n")), "n", max_rows=4)
+    assert joined.count() == 4
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
