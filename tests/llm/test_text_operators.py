@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,11 +123,17 @@ def test_model_beats_word_frequencies_on_held_out_text(spark, tables_dirs):
 
 
 def test_unit_probabilities_sum_to_one():
-    import numpy as np
     table = language_model.train(np.array([5, 7_000, 9_999]), np.array([3, 1, 9]), steps=20)
     assert np.allclose((10 ** table).sum(axis=1), 1)
 
 
+def test_model_learns_from_whole_counts():
+    codes, counts = np.arange(0, 500_000, 997), np.arange(1, 503) ** 2
+    # A model of drawn triples depends on which ones are drawn, and so on their order.
+    forward, backward = (language_model.train(codes[::way], counts[::way], steps=20) for way in (1, -1))
+    assert np.allclose(forward, backward, atol=1e-6)
+
+
 def test_benchmark_leaks(spark, docs):
     halves = PASSAGE.split()
     swapped = " ".join(halves[20:] + ["and"] + halves[:20])
