@@ -12,7 +12,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -49,19 +49,35 @@ class ToxicityModel(NamedTuple):
     letters: dict[str, float]
 
 
-def letter_model(words: dict[str, int], order: int = 5) -> dict[str, float]:
-    """log10 P(last letter | letters before it) for each run of up to ``order`` letters.
+def count_runs(words: Iterable[tuple[str, int]], order: int = 5) -> tuple[Counter, Counter]:
+    """How often each run of up to ``order`` letters occurs, and each run that a letter follows.
 
-    ``^`` and ``$`` bound a word. Longer runs are looked up first when decoding.
+    ``^`` and ``$`` bound a word.
     """
     runs, before = Counter(), Counter()
-    for word, n in words.items():
+    for word, n in words:
         padded = f"^{word}$"
         for k in range(1, len(padded)):
             for size in range(min(order - 1, k) + 1):
                 runs[padded[k - size:k + 1]] += n
                 before[padded[k - size:k]] += n
-    return {run: math.log10(n / (before[run[:-1]] + 1)) for run, n in runs.items()}
+    return runs, before
+
+
+def run_chances(counts: Iterable[tuple[str, int, int]]) -> dict[str, float]:
+    """log10 P(last letter | letters before it) for each run, from the two counts of :func:`count_runs`.
+
+    Longer runs are looked up first when decoding.
+    """
+    counts = list(counts)
+    before = {run: starts for run, _, starts in counts if starts}
+    return {run: math.log10(n / (before[run[:-1]] + 1)) for run, n, _ in counts if n}
+
+
+def letter_model(words: dict[str, int]) -> dict[str, float]:
+    """Letter statistics of words and how often each occurs."""
+    runs, before = count_runs(words.items())
+    return run_chances((run, runs[run], before[run]) for run in runs.keys() | before.keys())
 
 
 def _next_letter(letters: dict[str, float], text: str, letter: str) -> float:
@@ -146,54 +162,53 @@ def score_text(text: str, readings: TokenReadings) -> float:
     return 1 - clean
 
 
-def weigh_features(counts: list[tuple[str, int, int]], base: float) -> dict[str, float]:
-    """Features whose documents carry label 1 far more often than chance allows.
+def is_evidence(features: int, base: float) -> Column:
+    """Whether documents with a feature carry label 1 far more often than chance allows.
 
-    ``counts`` holds feature, documents with label 1 and all documents. A feature counts as
-    evidence when its likelihood gain over the base rate beats what the luckiest of
-    all of them would reach, and at least 70% of its documents carry the label. A beginning
-    is left out when one longer feature accounts for nearly all of it, as ``worthless``
-    does for ``wor*``: the beginning would add only other words.
+    The rows hold ``bad``, documents with label 1, and ``n``, all documents with the feature.
+    It counts as evidence when its likelihood gain over the base rate beats what the luckiest
+    of all ``features`` would reach, and at least 70% of its documents carry the label.
     """
     base = min(max(base, 1e-3), 0.999)
-    needed, weights = math.log(max(len(counts), 1)) + 3, {}
-    for feature, bad, n in counts:
-        rate = (bad + 0.5) / (n + 1)
-        gain = bad * math.log(rate / base) + (n - bad) * math.log((1 - rate) / (1 - base))
-        if rate >= 0.7 and rate > base and gain >= needed:
-            weights[feature] = rate
-    marked = {feature: bad for feature, bad, _ in counts if feature in weights}
+    rate = (F.col("bad") + 0.5) / (F.col("n") + 1)
+    gain = F.col("bad") * F.log(rate / base) + (F.col("n") - F.col("bad")) * F.log((1 - rate) / (1 - base))
+    return (rate >= 0.7) & (rate > base) & (gain >= math.log(max(features, 1)) + 3)
+
+
+def weigh_features(evidence: list[tuple[str, int, int]]) -> dict[str, float]:
+    """The rate of label 1 for each feature, from its documents with label 1 and all its documents.
+
+    A beginning is left out when one longer feature accounts for nearly all of it, as
+    ``worthless`` does for ``wor*``: the beginning would add only other words.
+    """
+    marked = {feature: bad for feature, bad, _ in evidence}
     explained = {longer.rstrip("*")[:k] + "*" for longer, bad in marked.items() for k in range(3, 7)
                  if longer != longer.rstrip("*")[:k] + "*" and bad >= 0.9 * marked.get(longer[:k] + "*", math.inf)}
-    return {feature: rate for feature, rate in weights.items() if feature not in explained}
+    return {feature: (bad + 0.5) / (n + 1) for feature, bad, n in evidence if feature not in explained}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 5_000,
-                 max_features: int = 100_000) -> ToxicityModel:
-    """Learn from at most ``per_label`` documents of each label, those of smallest hash.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
+    """Learn from every document with a usable label.
 
-    ``learn`` says which rows of ``labels`` (``doc_id``, ``toxic``) may be used. Of the words
-    and word beginnings of this sample, the ``max_features`` most frequent are weighed.
-    Both bounds hold whatever the size of the corpus. Near copies with the same label count
-    once, see :func:`drop_near_copies`. Without usable labels every text scores 0.5.
+    ``learn`` says which rows of ``labels`` (``doc_id``, ``toxic``) may be used. All words and
+    word beginnings found in two documents or more are weighed. Only those that count as
+    evidence and the letter statistics leave the executors. Near copies with the same label
+    count once, see :func:`drop_near_copies`. Without usable labels every text scores 0.5.
     """
     usable = (labels.where(learn & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-    picked = [usable.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-              for v in (0, 1)]
-    # The sample is bounded, so it is broadcast and the texts stay where they are.
     rows = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+            .join(usable, "doc_id")
             .select(F.monotonically_increasing_id().alias("row"), "toxic", "text"))
     texts = materialize(drop_near_copies(materialize(
         rows.mapInArrow(_word_lists, "row long, toxic int, words array<string>, bands array<long>"))))
     n, bad = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return ToxicityModel({}, 0.5, {})
-    common = (texts.mapInArrow(_feature_counts, "feature string, bad long, n long").groupBy("feature")
-              .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-              .where("n > 1").orderBy(F.desc("n"), "feature").limit(max_features).collect())
-    weights = weigh_features([(r.feature, r.bad, r.n) for r in common], bad / n)
+    common = materialize(texts.mapInArrow(_feature_counts, "feature string, bad long, n long").groupBy("feature")
+                         .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).where("n > 1"))
+    weights = weigh_features([tuple(r) for r in common.where(is_evidence(common.count(), bad / n))
+                              .select("feature", "bad", "n").collect()])
 
     def unexplained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,8 +219,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_label: i
 
     n, bad = (texts.mapInArrow(unexplained, "n long, bad long")
               .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first())
-    letters = letter_model({r.feature: r.n for r in common if r.feature[-1] != "*" and len(r.feature) <= 30})
-    return ToxicityModel(weights, (bad + 0.5) / (n + 1), letters)
+    runs = (common.where("feature not like '%*'").select("feature", "n").mapInArrow(_run_counts, "run string, n long, starts long")
+            .groupBy("run").agg(F.sum("n").alias("n"), F.sum("starts").alias("starts")).toArrow())
+    counts = zip(*(runs[c].to_pylist() for c in ("run", "n", "starts")))
+    return ToxicityModel(weights, (bad + 0.5) / (n + 1), run_chances(counts))
 
 
 def drop_near_copies(texts: DataFrame) -> DataFrame:
@@ -216,14 +233,14 @@ def drop_near_copies(texts: DataFrame) -> DataFrame:
     """
     banded = texts.select("row", "toxic", F.explode("bands").alias("band"))
     first = banded.groupBy("toxic", "band").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = (banded.join(F.broadcast(first), ["toxic", "band"]).where("first < row").select("row", "first").distinct()
+    pairs = (banded.join(first, ["toxic", "band"]).where("first < row").select("row", "first").distinct()
              .join(texts.select("row", "words"), "row")
              .join(texts.select(F.col("row").alias("first"), F.col("words").alias("others")), "first"))
     copies = materialize(pairs.where(F.size(F.array_intersect("words", "others")) * 5
                                      >= F.size(F.array_union("words", "others")) * 4).select("row", "first"))
     # A text goes only if the one it copies stays.
     gone = copies.join(copies.select(F.col("row").alias("first")).distinct(), "first", "left_anti").select("row").distinct()
-    return texts.join(F.broadcast(gone), "row", "left_anti").select("toxic", "words")
+    return texts.join(gone, "row", "left_anti").select("toxic", "words")
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,6 +274,14 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             "n": pa.array([x + y for x, y in zip(bad, clean)], pa.int64())})
 
 
+def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs, before = count_runs(zip(batch["feature"].to_pylist(), batch["n"].to_pylist()))
+        names = list(runs.keys() | before.keys())
+        yield pa.RecordBatch.from_pydict({"run": pa.array(names, pa.string()), "n": pa.array([runs[r] for r in names], pa.int64()),
+                                          "starts": pa.array([before[r] for r in names], pa.int64())})
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add a column with each text's score from 0 to 1; null and empty texts get the base rate."""
     if name in docs.columns:

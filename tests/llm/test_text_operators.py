@@ -222,6 +222,15 @@ def test_toxicity_learns_from_all_but_near_copies(spark):
     assert "mudlark" in model.weights and "oddity" not in model.weights
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Made-up words, only for this test.
+    own = lambda k: " ".join(c + "".join(chr(97 + k // 26 ** p % 26) for p in range(3)) for c in "bdfg")
+    rows = [(k, own(k) + " mudlark" * (k % 2), k % 2) for k in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"), F.lit(True))
+    assert model.weights["mudlark"] == pytest.approx(6_000.5 / 6_001, rel=1e-9)
+
+
 def test_main_text():
     tree = html_text.trained_tree()
     # A made-up page with the parts that must go.
