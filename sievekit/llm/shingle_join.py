@@ -8,7 +8,8 @@ a word in which each shingle flips one bit. The Hamming distance of two sketches
 those words never exceeds the number of shingles in which the sets differ, so it
 rules out most candidates before the sets themselves are compared. Parts that many texts
 have in common, such as those of a widely shared passage, are left out as join keys as far as
-the bound allows.
+the bound allows. Sets that link have several keys in common, so texts that merely share a
+phrase never become candidates.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sievekit.llm.components import Forest, connected_components
@@ -29,6 +30,8 @@ from sievekit.session import materialize, read_table
 # Documents of a tile. Each document's text is sent to every pair of tiles that holds its own.
 TILE = 4_000
 GROUP = ["cluster", "band", "pair"]
+# Documents under a key up to which all their pairs are listed.
+CROWD = 16
 # Keys share this many counters, so the table of their frequencies has the same size for any input.
 COUNTERS = 1 << 17
 FILTER_BITS = 1 << 24
@@ -76,6 +79,11 @@ def band_parts(band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return apart, apart + 1 + (apart + 1) // 2
 
 
+def shared_keys(apart: np.ndarray) -> np.ndarray:
+    """Join keys that two sets which link have in common at least."""
+    return 1 + apart // 6
+
+
 def part_keys(hashes: np.ndarray, n: np.ndarray, band: np.ndarray,
               percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sketch parts of sets of ``n`` shingles each: join key, owner, whether the part is empty, and ``apart``."""
@@ -106,8 +114,9 @@ def _key_counts(size: int, percent: int):
 def _set_rows(size: int, percent: int, counts: np.ndarray):
     """Set size, a 128-bit digest of the set, and its join keys in its own and the next band.
 
-    Sets that link agree in all but ``apart`` parts. Each keeps its ``apart + 1`` rarest parts, in an order
-    that is the same for all sets, so that two such sets still have one in common.
+    Sets that link agree in all but ``apart`` parts. Each keeps its ``apart + need`` rarest parts, in an order
+    that is the same for all sets, so that two such sets still have ``need`` in common. Of two sets
+    in neighbouring bands, the larger ``need`` holds.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -121,7 +130,7 @@ def _set_rows(size: int, percent: int, counts: np.ndarray):
                 order = np.lexsort((keys, counts[(keys % np.uint64(COUNTERS)).astype(np.int64)], empty, owner))
                 keys, owner = keys[order], owner[order]
                 rank = np.arange(len(keys)) - np.searchsorted(owner, owner)
-                used = (rank <= apart[owner]) & (n > 0)[owner]
+                used = (rank < (apart + shared_keys(apart))[owner]) & (n > 0)[owner]
                 kept.append(keys[used])
                 owners.append(owner[used])
             owner = np.concatenate(owners)
@@ -130,6 +139,7 @@ def _set_rows(size: int, percent: int, counts: np.ndarray):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()),
                 "a": as_long(digests[0]), "b": as_long(digests[1]),
+                "need": pa.array(shared_keys(band_parts(size_band(n, percent), percent)[0]), pa.int32()),
                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), as_long(np.concatenate(kept)[order]))})
     return rows
 
@@ -175,6 +185,30 @@ def link_similar(group: pa.Table, size: int, percent: int, forest: Forest) -> No
                 group_of[group_of == group_of[j]] = group_of[k]
 
 
+def candidate_ties(sets: DataFrame) -> DataFrame:
+    """Ties ``a``-``b`` that keep all sets which may link in one component.
+
+    ``sets`` has ``doc_id``, ``keys`` and ``need``, the keys that it has in common with any set it links
+    with. Under keys of up to ``CROWD`` sets, pairs are counted. Keys of more sets are not: a pair
+    may have as many of those in common as the set that has fewer. Where that could be all it needs, both
+    sets are crowded, and all crowded sets under such a key are tied in a row.
+    """
+    keyed = sets.select("doc_id", "need", F.explode("keys").alias("key"))
+    shared = materialize(keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"))
+    popular = shared.where(F.col("n") > CROWD)
+    skipped = materialize(popular.groupBy("doc_id", "need").agg(F.count("*").alias("skipped")))
+    sides = (shared.where(F.col("n") <= CROWD).join(skipped.select("doc_id", "skipped"), "doc_id", "left")
+             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("doc_id", "need", F.coalesce("skipped", F.lit(0)).alias("skipped")))).alias("sides")))
+    pairs = (sides.select("sides", F.posexplode("sides").alias("at", "x"))
+             .select("x", F.explode(F.expr("slice(sides, at + 2, size(sides))")).alias("y"))
+             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+                     (F.greatest("x.need", "y.need") - F.least("x.skipped", "y.skipped")).alias("least"))
+             .groupBy("a", "b", "least").agg(F.count("*").alias("n")).where("n >= least").select("a", "b"))
+    before = F.expr("lag(doc_id) over (partition by key order by doc_id)")
+    crowded = popular.join(skipped.where("skipped >= need").select("doc_id"), "doc_id", "left_semi")
+    return pairs.union(crowded.select(before.alias("a"), F.col("doc_id").alias("b")).where("a is not null"))
+
+
 def _placed(clusters: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and :data:`GROUP`: the groups in which each clustered document is compared.
 
@@ -204,7 +238,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     and link with nothing. Rows with the same ``doc_id`` are one node; a row without an id
     gets a null component.
 
-    Documents that share a sketch part form clusters, which contain every link. A cluster
+    Documents that share enough sketch parts form clusters, which contain every link. A cluster
     is compared in pairs of tiles of about ``TILE`` texts, so that a group of copies of any
     size is spread over many tasks and only a forest of its links is ever written.
     """
@@ -213,19 +247,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     for row in docs.select("text").mapInArrow(_key_counts(size, percent), "counter int, n long").groupBy("counter").sum("n").collect():
         counts[row[0]] = row[1]
     sets = materialize(docs.mapInArrow(_set_rows(size, percent, counts),
-                                       "doc_id long, n_shingles long, a long, b long, keys array<long>"))
+                                       "doc_id long, n_shingles long, a long, b long, need int, keys array<long>"))
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one node from here on: their smallest id.
     equal = linked.groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("least"))
     copies = linked.join(equal, ["a", "b", "n_shingles"]).where("doc_id != least").select("doc_id", "least")
     firsts = linked.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
-    # Every two neighbours under a key are tied together, which keeps a key's documents in
-    # one cluster. A document has a row for each part, so one key never holds many rows.
-    before = F.expr("lag(doc_id) over (partition by key order by doc_id)")
-    ties = (firsts.select("doc_id", F.explode("keys").alias("key"))
-            .select("doc_id", before.alias("before")).where("before != doc_id")
-            .select(F.col("before").alias("a"), F.col("doc_id").alias("b")))
-    clusters = connected_components(ties)
+    clusters = connected_components(candidate_ties(firsts))
     placed = _placed(clusters.withColumnRenamed("id", "doc_id"), linked.select("doc_id", "n_shingles").distinct(), percent)
     # Most texts are in no cluster; a filter of fixed size keeps them out of the shuffle.
     node = F.col("doc_id").cast("string")

@@ -321,3 +321,18 @@ def test_disguised_words_of_any_length_are_restored():
     assert score("c" * 30 + "l" * 30 + "0" * 30 + "wn!") > 0.9
     assert score("oh " + " ".join("incomprehensibilitiesandclownery") + " !") > 0.85
     assert score("the " + "x7" * 5_000) < 0.1
+
+
+def test_texts_that_share_a_phrase_are_no_candidates(spark, monkeypatch):
+    # Made-up words, only for this test. Neighbours in a row of texts share 30 of 100 words; two near copies are among them.
+    own = lambda k, n: [f"w{k}x{j}" for j in range(n)]
+    rows = [(k, " ".join(own(k, 30) + own(-k, 40) + own(k + 1, 30))) for k in range(1, 60)]
+    rows += [(100 + k, rows[k][1].replace(f"w{k + 1}x0 ", "other ", 1)) for k in (7, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clusters, placed = [], shingle_join._placed
+    monkeypatch.setattr(shingle_join, "_placed", lambda found, *rest: clusters.append(found) or placed(found, *rest))
+    for crowd in (16, 1):
+        monkeypatch.setattr(shingle_join, "CROWD", crowd)
+        got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+        assert got == {i: {107: 8, 120: 21}.get(i, i) for i, _ in rows}
+    assert clusters[0].count() == 4
