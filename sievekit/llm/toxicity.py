@@ -201,7 +201,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityM
             .join(usable, "doc_id")
             .select(F.monotonically_increasing_id().alias("row"), "toxic", "text"))
     texts = materialize(drop_near_copies(materialize(
-        rows.mapInArrow(_word_lists, "row long, toxic int, words array<string>, bands array<long>"))))
+        rows.mapInArrow(_word_lists, "row long, toxic int, words array<string>, prints array<int>, bands array<long>"))))
     n, bad = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return ToxicityModel({}, 0.5, {})
@@ -228,23 +228,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityM
 def drop_near_copies(texts: DataFrame) -> DataFrame:
     """Drop texts that share at least 80% of their words with a kept text of the same label.
 
-    ``texts`` has ``row``, ``toxic``, ``words`` and ``bands``. Texts with an equal band are
-    only candidates: each is compared with the first text of its band, word by word.
+    ``texts`` has ``row``, ``toxic``, ``words``, their 32-bit ``prints`` and ``bands``. Texts with an
+    equal band are only candidates: each is compared with the first text of its band, print by
+    print, as those are a third of the size of the words.
     """
     banded = texts.select("row", "toxic", F.explode("bands").alias("band"))
     first = banded.groupBy("toxic", "band").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = (banded.join(first, ["toxic", "band"]).where("first < row").select("row", "first").distinct()
-             .join(texts.select("row", "words"), "row")
-             .join(texts.select(F.col("row").alias("first"), F.col("words").alias("others")), "first"))
-    copies = materialize(pairs.where(F.size(F.array_intersect("words", "others")) * 5
-                                     >= F.size(F.array_union("words", "others")) * 4).select("row", "first"))
+             .join(texts.select("row", "prints"), "row")
+             .join(texts.select(F.col("row").alias("first"), F.col("prints").alias("others")), "first"))
+    copies = materialize(pairs.where(F.size(F.array_intersect("prints", "others")) * 5
+                                     >= F.size(F.array_union("prints", "others")) * 4).select("row", "first"))
     # A text goes only if the one it copies stays.
     gone = copies.join(copies.select(F.col("row").alias("first")).distinct(), "first", "left_anti").select("row").distinct()
     return texts.join(gone, "row", "left_anti").select("toxic", "words")
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each text, and eight bands of four min-hashes each.
+    """Distinct words of each text, a 32-bit print of each word, and eight bands of four min-hashes each.
 
     Texts that share 80% of their words have an equal band in 98 of 100 cases.
     """
@@ -252,6 +253,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [sorted(set(WORD.findall(text.lower()))) for text in batch["text"].to_pylist()]
         bands = np.zeros((len(words), 8), np.uint64)
+        prints = [np.array([zlib.crc32(w.encode()) for w in ws], np.uint32).view(np.int32) for ws in words]
         for k, ws in enumerate(words):
             if ws:
                 hashes = np.array([zlib.crc32(w.encode()) << 16 ^ zlib.adler32(w.encode()) for w in ws], np.uint64)
@@ -259,7 +261,8 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands[k] = window_hashes(least, 4)[::4]
         yield pa.RecordBatch.from_arrays(
             [batch["row"], batch["toxic"], pa.array(words, pa.list_(pa.string())),
-             pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))], ["row", "toxic", "words", "bands"])
+             pa.array(prints, pa.list_(pa.int32())), pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))],
+            ["row", "toxic", "words", "prints", "bands"])
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

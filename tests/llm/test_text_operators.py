@@ -336,3 +336,17 @@ def test_texts_that_share_a_phrase_are_no_candidates(spark, monkeypatch):
         got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
         assert got == {i: {107: 8, 120: 21}.get(i, i) for i, _ in rows}
     assert clusters[0].count() == 4
+
+
+def test_near_copies_are_found_without_moving_their_words(spark, monkeypatch):
+    # Made-up words, only for this test. The second text copies nine tenths of the first, the third half of it.
+    words = [f"{a}{b}q" for a in "abcde" for b in "fghijklm"]
+    texts = [words, words[:36], words[:20] + [w + "z" for w in words[20:]]]
+    docs = spark.createDataFrame([(k, " ".join(ws), 0) for k, ws in enumerate(texts)], "row long, text string, toxic int")
+    lists = docs.coalesce(1).mapInArrow(toxicity._word_lists, "row long, toxic int, words array<string>, prints array<int>, bands array<long>")
+    # One band for all, so that each is compared with the first.
+    lists = toxicity.materialize(lists.withColumn("bands", F.array(F.lit(1).cast("long"))))
+    plans, write = [], toxicity.materialize
+    monkeypatch.setattr(toxicity, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df))
+    assert sorted(len(r.words) for r in toxicity.drop_near_copies(lists).collect()) == [40, 40]
+    assert plans and not any("words#" in line for plan in plans for line in plan.split("\n") if "Relation" not in line)
