@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sievekit.llm.words import _mixed, blocks, window_hashes
+from sievekit.llm.words import _mixed, as_long, blocks, window_hashes
+from sievekit.operators.bloom import build_bloom, might_contain
 from sievekit.session import materialize, read_table
 
 # Letters that a symbol is commonly written for.
@@ -40,6 +41,10 @@ _EDGES = ".,;:?%&#()[]{}\"'`<>/\\~-_=*"
 # log10 costs of the channel: a letter written as a look-alike, and one more repeat.
 _SWAP, _REPEAT = -0.5, -0.3
 
+# 64-bit words in the sketch of a text's words.
+SKETCH_WORDS = 8
+FILTER_BITS = 1 << 24
+
 
 class ToxicityModel(NamedTuple):
     """What scoring needs: word evidence, the rate of label 1 without any, letter statistics."""
@@ -229,21 +234,46 @@ def drop_near_copies(texts: DataFrame) -> DataFrame:
     """Drop texts that share at least 80% of their words with a kept text of the same label.
 
     ``texts`` has ``row``, ``toxic``, ``words``, their 32-bit ``prints`` and ``bands``. Texts with an
-    equal band are only candidates: each is compared with the first text of its band, print by
-    print, as those are a third of the size of the words.
+    equal band are only candidates: each is compared with the first text of its band. Short sketches
+    settle most pairs, see :func:`_print_sketches`; only texts of the others send all their prints.
     """
     banded = texts.select("row", "toxic", F.explode("bands").alias("band"))
     first = banded.groupBy("toxic", "band").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = (banded.join(first, ["toxic", "band"]).where("first < row").select("row", "first").distinct()
-             .join(texts.select("row", "prints"), "row")
-             .join(texts.select(F.col("row").alias("first"), F.col("prints").alias("others")), "first"))
-    copies = materialize(pairs.where(F.size(F.array_intersect("prints", "others")) * 5
-                                     >= F.size(F.array_union("prints", "others")) * 4).select("row", "first"))
+    pairs = banded.join(first, ["toxic", "band"]).where("first < row").select("row", "first").distinct()
+    sketches = materialize(texts.select("row", "prints").mapInArrow(_print_sketches, "row long, n int, digest long, bits array<long>"))
+    apart = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    # Two sets share 80% of their prints if they differ in at most a ninth of their added sizes.
+    likely = materialize(pairs.join(sketches, "row").join(sketches.toDF("first", "other_n", "other_digest", "other_bits"), "first")
+                         .where(apart * 9 <= F.col("n") + F.col("other_n"))
+                         .select("row", "first", F.expr("n = other_n and digest = other_digest").alias("same")))
+    unsure = likely.where("not same").select("row", "first")
+    node = F.col("row").cast("string")
+    prints = might_contain(texts.select("row", "prints"), build_bloom(unsure.select("row").union(unsure.select("first")), node, FILTER_BITS), node)
+    near = (unsure.join(prints, "row").join(prints.toDF("first", "others"), "first")
+            .where(F.size(F.array_intersect("prints", "others")) * 5 >= F.size(F.array_union("prints", "others")) * 4))
+    copies = materialize(likely.where("same").select("row", "first").union(near.select("row", "first")))
     # A text goes only if the one it copies stays.
     gone = copies.join(copies.select(F.col("row").alias("first")).distinct(), "first", "left_anti").select("row").distinct()
     return texts.join(gone, "row", "left_anti").select("toxic", "words")
 
 
+def _print_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of distinct prints of each text, a digest of them, and a sketch in which each flips one bit.
+
+    Two sketches never differ in more bits than the sets differ in prints.
+    """
+    for batch in batches:
+        sizes, digests, bits = [], [], np.zeros((len(batch), SKETCH_WORDS), np.uint64)
+        for k, prints in enumerate(batch["prints"]):
+            hashes = _mixed(np.unique(prints.values.to_numpy()).view(np.uint32).astype(np.uint64))
+            sizes.append(len(hashes))
+            digests.append(hashes.sum(dtype=np.uint64))
+            np.bitwise_xor.at(bits[k], (hashes >> np.uint64(6)).astype(np.int64) % SKETCH_WORDS, np.uint64(1) << (hashes & np.uint64(63)))
+        yield pa.RecordBatch.from_pydict({
+            "row": batch["row"], "n": pa.array(sizes, pa.int32()), "digest": as_long(np.array(digests, np.uint64)),
+            "bits": pa.array(list(bits.view(np.int64)), pa.list_(pa.int64()))})
+
+
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each text, a 32-bit print of each word, and eight bands of four min-hashes each.
 

@@ -350,3 +350,15 @@ def test_near_copies_are_found_without_moving_their_words(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df))
     assert sorted(len(r.words) for r in toxicity.drop_near_copies(lists).collect()) == [40, 40]
     assert plans and not any("words#" in line for plan in plans for line in plan.split("\n") if "Relation" not in line)
+
+
+def test_only_texts_that_may_be_near_copies_send_their_prints(spark, monkeypatch):
+    # Made-up prints, only for this test. The second text equals the first, the third shares nine tenths of it, the last half.
+    prints = [range(100), range(100), range(5, 105), range(50, 150)]
+    rows = [(k, 0, [str(p) for p in ps], [p * 7_919 for p in ps], [1]) for k, ps in enumerate(prints)]
+    texts = spark.createDataFrame(rows, "row long, toxic int, words array<string>, prints array<int>, bands array<long>")
+    compared, build = [], toxicity.build_bloom
+    monkeypatch.setattr(toxicity, "build_bloom", lambda ids, *rest: compared.append({r.row for r in ids.collect()}) or build(ids, *rest))
+    kept = toxicity.drop_near_copies(texts).collect()
+    assert sorted(r.words[0] for r in kept) == ["0", "50"]
+    assert compared == [{0, 2}]
