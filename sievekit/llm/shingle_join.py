@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sievekit.llm.components import Forest, connected_components
 from sievekit.llm.words import (_mixed, as_long, blocks, cut_words, gram_starts, group_bounds, whole_groups,
                                 window_hashes)
-from sievekit.operators.bloom import build_bloom, might_contain
+from sievekit.operators.bloom import build_bloom, mark_contains, might_contain
 from sievekit.session import materialize, read_table
 
 # Documents of a tile. Each document's text is sent to every pair of tiles that holds its own.
@@ -58,9 +58,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
-def max_difference(total: float, percent: int) -> int:
+def max_difference(total: np.ndarray, percent: int) -> np.ndarray:
     """Most shingles in which two sets of ``total`` members together may differ and still link."""
-    return int(total * (100 - percent) // (100 + percent))
+    return total * (100 - percent) // (100 + percent)
 
 
 def size_band(n: np.ndarray, percent: int) -> np.ndarray:
@@ -114,8 +114,9 @@ def _key_counts(size: int, percent: int):
 def _set_rows(size: int, percent: int, counts: np.ndarray):
     """Set size, a 128-bit digest of the set, and its join keys in its own and the next band.
 
-    Sets that link agree in all but ``apart`` parts. Each keeps its ``apart + need`` rarest parts, in an order
-    that is the same for all sets, so that two such sets still have ``need`` in common. Of two sets
+    Sets that link differ in no more parts than shingles, and a set knows from its own size how large its
+    partners in a band can be. So it keeps that many of its rarest parts and ``need`` more, in an order
+    that is the same for all sets: two sets that link still have ``need`` in common. Of two sets
     in neighbouring bands, the larger ``need`` holds.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +131,8 @@ def _set_rows(size: int, percent: int, counts: np.ndarray):
                 order = np.lexsort((keys, counts[(keys % np.uint64(COUNTERS)).astype(np.int64)], empty, owner))
                 keys, owner = keys[order], owner[order]
                 rank = np.arange(len(keys)) - np.searchsorted(owner, owner)
-                used = (rank < (apart + shared_keys(apart))[owner]) & (n > 0)[owner]
+                differ = np.minimum(apart, max_difference(n + n * 100 // percent, percent))
+                used = (rank < (differ + shared_keys(apart))[owner]) & (n > 0)[owner]
                 kept.append(keys[used])
                 owners.append(owner[used])
             owner = np.concatenate(owners)
@@ -185,6 +187,13 @@ def link_similar(group: pa.Table, size: int, percent: int, forest: Forest) -> No
                 group_of[group_of == group_of[j]] = group_of[k]
 
 
+def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` is not in ``ids``. Only rows that a filter can't tell from those are shuffled."""
+    node = F.col("doc_id").cast("string")
+    marked = mark_contains(rows, build_bloom(ids, node, FILTER_BITS), node)
+    return marked.where("not maybe").union(marked.where("maybe").join(ids.distinct(), "doc_id", "left_anti").select(marked.columns)).drop("maybe")
+
+
 def candidate_ties(sets: DataFrame) -> DataFrame:
     """Ties ``a``-``b`` that keep all sets which may link in one component.
 
@@ -251,10 +260,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one node from here on: their smallest id.
     equal = linked.groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("least"))
-    copies = linked.join(equal, ["a", "b", "n_shingles"]).where("doc_id != least").select("doc_id", "least")
-    firsts = linked.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
+    copies = materialize(linked.select("doc_id", "a", "b", "n_shingles").join(equal, ["a", "b", "n_shingles"])
+                         .where("doc_id != least").select("doc_id", "least"))
+    firsts = without(linked, copies.select("doc_id"))
     clusters = connected_components(candidate_ties(firsts))
-    placed = _placed(clusters.withColumnRenamed("id", "doc_id"), linked.select("doc_id", "n_shingles").distinct(), percent)
+    placed = materialize(_placed(clusters.withColumnRenamed("id", "doc_id"), linked.select("doc_id", "n_shingles").distinct(), percent))
     # Most texts are in no cluster; a filter of fixed size keeps them out of the shuffle.
     node = F.col("doc_id").cast("string")
     clustered = might_contain(docs, build_bloom(clusters.select(F.col("id").alias("doc_id")), node, FILTER_BITS), node)

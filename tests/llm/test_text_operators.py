@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -362,3 +363,20 @@ def test_only_texts_that_may_be_near_copies_send_their_prints(spark, monkeypatch
     kept = toxicity.drop_near_copies(texts).collect()
     assert sorted(r.words[0] for r in kept) == ["0", "50"]
     assert compared == [{0, 2}]
+
+
+def test_sets_keep_only_the_parts_that_a_partner_calls_for():
+    # Made-up words, only for this test. Sets of 96 shingles link with sets of up to 120, which differ in 24 at most.
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([1]), "text": pa.array([" ".join(f"w{k}" for k in range(100))])})
+    counts = np.zeros(shingle_join.COUNTERS, np.int64)
+    found = next(shingle_join._set_rows(5, 80, counts)(iter([batch])))
+    assert found["n_shingles"].to_pylist() == [96]
+    assert len(found["keys"][0]) == (24 + 5) + (24 + 6)
+
+
+def test_rows_without_given_ids(spark):
+    rows = spark.createDataFrame([(k % 50, [k]) for k in range(100)], "doc_id long, keys array<long>")
+    ids = spark.createDataFrame([(k,) for k in (3, 3, 7, 49, 1000)], "doc_id long")
+    got = shingle_join.without(rows, ids)
+    assert got.columns == rows.columns
+    assert sorted(r["keys"][0] for r in got.collect()) == [k for k in range(100) if k % 50 not in (3, 7, 49)]
